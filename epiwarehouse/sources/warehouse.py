@@ -119,8 +119,12 @@ def reload_table(df: DataFrame, table: str) -> None:
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
-    """Remove every row of ``table``, keeping its declaration."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+    """Remove every row of ``table``, keeping its declaration.
+
+    An overwrite with no rows, which works for external tables too (``TRUNCATE`` does not).
+    """
+    empty = spark.createDataFrame([], spark.table(table).schema)
+    empty.write.insertInto(table, overwrite=True)
 
 
 def table_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
