@@ -183,6 +183,16 @@ POPULATION_TABLE = _struct(
     ("age_group_80_max", SHARE_SUM),
 )
 
+# Files, bytes, empty files and last arrival per landing folder and snapshot day.
+ARRIVAL_COUNTS = _struct(
+    ("feed", STRING),
+    ("snapshot_date", DATE),
+    ("files", BIGINT),
+    ("bytes", BIGINT),
+    ("empty_files", BIGINT),
+    ("last_landed_at", TIMESTAMP),
+)
+
 WAREHOUSE_TABLES = {
     "cases_and_deaths": CASES_AND_DEATHS_TABLE,
     "weekly_hospital_admissions": WEEKLY_HOSPITAL_TABLE,

@@ -1,0 +1,50 @@
+"""Merging updated aggregate rows into a partitioned warehouse table from ``foreachBatch``.
+
+A streaming aggregation in update mode emits, per trigger, the groups whose totals changed,
+with their new totals. ``PartitionMerge`` replaces those groups in the table: it rewrites only
+the partitions the batch touches, keeping their other rows. Because the batch carries totals
+rather than increments, replaying a batch after a failure writes the same rows again, so each
+trigger's effect happens exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from epiwarehouse.operators import materialize
+from epiwarehouse.sources.warehouse import reload_table
+
+
+class PartitionMerge:
+    """A ``foreachBatch`` function upserting updated groups into ``table``.
+
+    ``keys`` identify a group (NULLs equal NULLs); ``partition_col`` is the table's partition
+    column, derived from the rows by ``partition_expr``.
+    """
+
+    def __init__(self, table: str, keys: Sequence[str], partition_col: str, partition_expr):
+        self.table = table
+        self.keys = list(keys)
+        self.partition_col = partition_col
+        self.partition_expr = partition_expr
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        updated = materialize(batch.withColumn(self.partition_col, self.partition_expr))
+        touched = [r[0] for r in updated.select(self.partition_col).distinct().collect()]
+        if not touched:
+            return
+        in_touched = F.col(self.partition_col).isin([p for p in touched if p is not None])
+        if None in touched:
+            in_touched = in_touched | F.col(self.partition_col).isNull()
+        current = spark.table(self.table).where(in_touched)
+        same_key = reduce(
+            lambda a, b: a & b, [current[k].eqNullSafe(updated[k]) for k in self.keys]
+        )
+        kept = current.join(updated, same_key, "left_anti")
+        merged = materialize(kept.unionByName(updated.select(*current.columns)))
+        reload_table(merged, self.table)
