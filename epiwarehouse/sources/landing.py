@@ -35,7 +35,7 @@ def list_landing_area(spark: SparkSession, root: str) -> DataFrame:
     return files.select(
         "path",
         F.get(parts, 0).alias("feed"),
-        F.try_to_date(F.get(parts, 1), F.lit("yyyy-MM-dd")).alias("snapshot_date"),
+        F.try_to_date(F.get(parts, 1), "yyyy-MM-dd").alias("snapshot_date"),
         F.col("length").alias("bytes"),
         F.col("modificationTime").alias("landed_at"),
     )
