@@ -13,29 +13,53 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiwarehouse.session import checkpoint_root
+from epiwarehouse.session import scratch_path
 
 # Largest relation that is shipped whole to every task. A country lookup or a calendar is
 # far below it; a relation that grows with the feeds is checked before each use.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_row_counts: dict[tuple, int] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """``df.count()``, remembered for the session while the plan and its input files stay the same.
+
+    A dimension such as the country lookup is checked by many jobs of one session; a rewritten
+    input has new file names, so it is counted again.
+    """
+    key = (
+        df.sparkSession.sparkContext.applicationId,
+        df.semanticHash(),
+        tuple(sorted(df.inputFiles())),
+    )
+    if key not in _row_counts:
+        _row_counts[key] = df.count()
+    return _row_counts[key]
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
     The count is cheap for stored dimensions (Parquet footers) and for small aggregates; pass
-    materialized relations, not long lineages, so that it does not recompute work.
+    materialized relations, not long lineages, so that it does not recompute work. Above the
+    bound the join is left to the planner, which falls back to a shuffled join.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if row_count(df) <= max_rows else df
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back, cutting its lineage.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 
-    Reliable checkpoints live in shared storage, so a lost executor does not lose them.
+    This cuts the lineage like a reliable checkpoint, but computes ``df`` in a single job (a
+    checkpoint computes it once to count and again to write), and the copy read back carries
+    file statistics the planner uses for join selection. The folder is shared storage, so a
+    lost executor loses nothing.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def join_lookup_by_name(
