@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epiwarehouse.plans import analytics, quality
 from epiwarehouse.plans.calendar import week_calendar
-from epiwarehouse.plans.cases import cases_and_deaths
-from epiwarehouse.plans.hospital import daily_hospital_admissions
 from epiwarehouse.plans.loads import WAREHOUSE_DB
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.plans.testing import weekly_testing
@@ -82,8 +80,7 @@ def week_label_mismatches(spark: SparkSession, root: str) -> DataFrame:
 def weekly_cases_deaths(spark: SparkSession, root: str) -> DataFrame:
     """Weekly cases, deaths and cases per 100k per European country."""
     i = Inputs(spark, root)
-    lookup = i.country_lookup()
-    return analytics.weekly_cases_deaths(cases_and_deaths(i.cases_deaths(), lookup), lookup)
+    return analytics.weekly_cases_deaths(i.cases_deaths(), i.country_lookup())
 
 
 def country_cumulative_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +113,7 @@ def testing_vs_reported_cases(spark: SparkSession, root: str) -> DataFrame:
 def weekly_peak_hospital_occupancy(spark: SparkSession, root: str) -> DataFrame:
     """Peak daily hospital occupancy per country and ISO week, with the days reported."""
     i = Inputs(spark, root)
-    daily = daily_hospital_admissions(i.hospital_admissions(), i.country_lookup())
-    return analytics.weekly_peak_hospital_occupancy(daily)
+    return analytics.weekly_peak_hospital_occupancy(i.hospital_admissions(), i.country_lookup())
 
 
 def age_structure_vs_mortality(spark: SparkSession, root: str) -> DataFrame:

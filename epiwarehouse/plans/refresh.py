@@ -19,6 +19,7 @@ from epiwarehouse.plans.hospital import (
 from epiwarehouse.plans.loads import WAREHOUSE_DB, declare_warehouse_table
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.plans.testing import weekly_testing
+from epiwarehouse.session import run_concurrently
 from epiwarehouse.sources.landing import feed_manifest
 from epiwarehouse.sources.raw_zone import read_raw_copy, stage_raw_copy
 from epiwarehouse.sources.warehouse import reload_table, table_row_counts
@@ -67,24 +68,37 @@ def warehouse_refresh(
     """Check the feeds, stage raw copies, declare and reload the five tables; rows per table.
 
     Products are built from the staged raw copies, so every table of one run reflects the same
-    inputs. Each table is replaced by overwrite: a second run on the same inputs changes
-    nothing, and a rerun after a failure leaves no duplicate. Tables that already exist keep
-    their declaration.
+    inputs. Independent copies and loads are submitted concurrently. Each table is replaced by
+    overwrite: a second run on the same inputs changes nothing, and a rerun after a failure
+    leaves no duplicate. Tables that already exist keep their declaration.
     """
     check_fetched_feeds(listing)
-    for feed in RAW_INPUTS:
-        stage_raw_copy(inputs[feed], raw_root, feed)
+    run_concurrently(
+        [lambda feed=feed: stage_raw_copy(inputs[feed], raw_root, feed) for feed in RAW_INPUTS]
+    )
     raw = {feed: read_raw_copy(spark, raw_root, feed) for feed in RAW_INPUTS}
-    tables = {name: declare_warehouse_table(spark, name, database) for name in schemas.WAREHOUSE_TABLES}
+    tables = {
+        name: declare_warehouse_table(spark, name, database) for name in schemas.WAREHOUSE_TABLES
+    }
 
     lookup = raw["country_lookup"]
     weeks = week_calendar(raw["dim_date"])
-    reload_table(cases_and_deaths(raw["cases_deaths"], lookup), tables["cases_and_deaths"])
-    measures = materialize(hospital_measures(raw["hospital_admissions"], lookup))
-    reload_table(daily_from_measures(measures), tables["daily_hospital_admissions"])
-    reload_table(weekly_from_measures(measures, weeks), tables["weekly_hospital_admissions"])
-    reload_table(weekly_testing(raw["testing"], lookup, weeks), tables["testing"])
-    reload_table(
-        population_age_shares(raw["population_by_age"], lookup, year), tables["population"]
+
+    def hospital_tables() -> None:
+        measures = materialize(hospital_measures(raw["hospital_admissions"], lookup))
+        reload_table(daily_from_measures(measures), tables["daily_hospital_admissions"])
+        reload_table(weekly_from_measures(measures, weeks), tables["weekly_hospital_admissions"])
+
+    run_concurrently(
+        [
+            lambda: reload_table(
+                cases_and_deaths(raw["cases_deaths"], lookup), tables["cases_and_deaths"]
+            ),
+            hospital_tables,
+            lambda: reload_table(weekly_testing(raw["testing"], lookup, weeks), tables["testing"]),
+            lambda: reload_table(
+                population_age_shares(raw["population_by_age"], lookup, year), tables["population"]
+            ),
+        ]
     )
     return table_row_counts(spark, tables)

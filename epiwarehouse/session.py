@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
@@ -49,3 +54,16 @@ def external_location(spark: SparkSession, database: str, table: str) -> str:
 def raw_zone_root(spark: SparkSession) -> str:
     """Default folder of the raw zone, where unchanged copies of the inputs are staged."""
     return f"{warehouse_root(spark)}/raw"
+
+
+def run_concurrently(tasks: Sequence[Callable[[], T]], max_workers: int | None = None) -> list[T]:
+    """Run independent Spark actions from several driver threads; results in task order.
+
+    Each task submits its own jobs, and Spark's scheduler runs the tasks of all of them on the
+    same executors, so small loads do not wait for each other. The first error is raised.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

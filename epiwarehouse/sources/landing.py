@@ -48,7 +48,9 @@ def feed_manifest(listing: DataFrame, expected_feeds: Sequence[str]) -> DataFram
     ignored and empty files do not count. Every expected feed gets a row, landed or not.
     """
     spark = listing.sparkSession
-    expected = spark.createDataFrame([(f,) for f in expected_feeds], "feed string")
+    expected = spark.range(1).select(
+        F.explode(F.array(*[F.lit(f) for f in expected_feeds])).alias("feed")
+    )
     landed = (
         listing.where(F.col("bytes") > 0)
         .groupBy("feed")

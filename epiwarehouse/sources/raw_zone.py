@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiwarehouse.session import run_concurrently
+
 
 def raw_copy_path(root: str, feed: str) -> str:
     return f"{root.rstrip('/')}/{feed}"
@@ -31,12 +33,15 @@ def read_raw_copy(spark: SparkSession, root: str, feed: str) -> DataFrame:
 def raw_zone_load(spark: SparkSession, inputs: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Stage a raw copy of every input and report (feed, row_count) read back from the copies.
 
-    Loading twice leaves one copy of each input. The counts are lazy aggregates over the
-    copies, joined by ``unionByName``.
+    Loading twice leaves one copy of each input. The copies are independent jobs and are
+    written concurrently. The counts are lazy aggregates over the copies, joined by
+    ``unionByName``.
     """
+    run_concurrently(
+        [lambda feed=feed, df=df: stage_raw_copy(df, root, feed) for feed, df in inputs.items()]
+    )
     counts = []
-    for feed, df in inputs.items():
-        stage_raw_copy(df, root, feed)
+    for feed in inputs:
         counts.append(
             read_raw_copy(spark, root, feed)
             .agg(F.count(F.lit(1)).alias("row_count"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,17 +35,26 @@ class PartitionMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = materialize(batch.withColumn(self.partition_col, self.partition_expr))
-        touched = [r[0] for r in updated.select(self.partition_col).distinct().collect()]
-        if not touched:
-            return
-        in_touched = F.col(self.partition_col).isin([p for p in touched if p is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(self.partition_col).isNull()
-        current = spark.table(self.table).where(in_touched)
-        same_key = reduce(
-            lambda a, b: a & b, [current[k].eqNullSafe(updated[k]) for k in self.keys]
+        # Used three times below; a lost cached block is recomputed from the same trigger's
+        # input and state version, which gives the same totals.
+        updated = batch.withColumn(self.partition_col, self.partition_expr).persist(
+            StorageLevel.MEMORY_AND_DISK
         )
-        kept = current.join(updated, same_key, "left_anti")
-        merged = materialize(kept.unionByName(updated.select(*current.columns)))
-        reload_table(merged, self.table)
+        try:
+            touched = [r[0] for r in updated.select(self.partition_col).distinct().collect()]
+            if not touched:
+                return
+            in_touched = F.col(self.partition_col).isin([p for p in touched if p is not None])
+            if None in touched:
+                in_touched = in_touched | F.col(self.partition_col).isNull()
+            current = spark.table(self.table).where(in_touched)
+            same_key = reduce(
+                lambda a, b: a & b, [current[k].eqNullSafe(updated[k]) for k in self.keys]
+            )
+            kept = current.join(updated, same_key, "left_anti")
+            # Written to shared storage first: the table's partitions are read here and
+            # replaced below.
+            merged = materialize(kept.unionByName(updated.select(*current.columns)), "merge")
+            reload_table(merged, self.table)
+        finally:
+            updated.unpersist()
