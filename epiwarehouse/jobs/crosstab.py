@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epiwarehouse import schemas
 from epiwarehouse.functions import age_band, area_after_first_comma, area_part, parse_flagged_share
 from epiwarehouse.operators import join_lookup_by_code
-from epiwarehouse.plans.population import age_shares_by_area
+from epiwarehouse.plans.population import age_shares_by_area, key_and_year
 from epiwarehouse.tables import Inputs
 
 KEY = schemas.CROSSTAB_KEY
@@ -20,8 +20,7 @@ def _year_cell(year: int):
 
 def crosstab_year_cells(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """The cross-tab key and one year's cell, both unchanged."""
-    crosstab = Inputs(spark, root).population_by_age()
-    return crosstab.select(F.col(KEY).alias("key"), _year_cell(year).alias("share_text"))
+    return key_and_year(Inputs(spark, root).population_by_age(), year, KEY)
 
 
 def crosstab_country_rows(spark: SparkSession, root: str) -> DataFrame:

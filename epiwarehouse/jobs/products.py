@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epiwarehouse.plans.calendar import days_with_week_bounds, week_calendar
-from epiwarehouse.plans.cases import cases_and_deaths
+from epiwarehouse.plans.calendar import calendar_between, days_with_week_bounds, week_calendar
+from epiwarehouse.plans.cases import CASES_AND_DEATHS_SQL, cases_and_deaths
 from epiwarehouse.plans.hospital import daily_hospital_admissions, weekly_hospital_admissions
 from epiwarehouse.plans.loads import WAREHOUSE_DB, hospital_admissions_load, load_product
 from epiwarehouse.plans.population import population_age_shares
@@ -84,3 +85,18 @@ def week_calendar_of_dim_date(spark: SparkSession, root: str) -> DataFrame:
 def calendar_days_with_week_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Every calendar day with its week label and the week's first and last day."""
     return days_with_week_bounds(Inputs(spark, root).dim_date())
+
+
+def calendar_for_dim_date_span(spark: SparkSession, root: str) -> DataFrame:
+    """A generated ISO calendar over the first to the last day of the stored date dimension."""
+    days = Inputs(spark, root).dim_date()
+    bounds = days.agg(F.min("date").alias("start"), F.max("date").alias("end"))
+    return calendar_between(bounds)
+
+
+def cases_and_deaths_in_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The cases product written as Spark SQL over the feed and the lookup bound as views."""
+    inputs = Inputs(spark, root)
+    return spark.sql(
+        CASES_AND_DEATHS_SQL, feed=inputs.cases_deaths(), lookup=inputs.country_lookup()
+    )

@@ -11,11 +11,15 @@ from epiwarehouse.operators import materialize
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_product
 from epiwarehouse.plans.refresh import RAW_INPUTS, warehouse_refresh
-from epiwarehouse.session import external_location, raw_zone_root
+from epiwarehouse.plans.population import population_age_shares
+from epiwarehouse.session import external_location, raw_zone_root, scratch_path
 from epiwarehouse.sources.landing import feed_manifest, newest_snapshot_per_feed
 from epiwarehouse.sources.raw_zone import raw_zone_load
 from epiwarehouse.sources.warehouse import (
+    create_external_table,
+    create_managed_table,
     declare_table,
+    quote_name,
     reload_table,
     table_append,
     truncate_table,
@@ -27,6 +31,10 @@ from epiwarehouse.tables import Inputs, table_path
 HISTORY_DB = "epi_history"
 # Database of the cases table partitioned by reporting year.
 BY_YEAR_DB = "epi_by_year"
+# Database of the external table whose declaration is dropped and made again.
+EXTERNAL_DB = "epi_external"
+# Database of the session's own catalog-owned tables.
+SESSION_DB = "epi_session"
 
 
 def _stored_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -118,3 +126,47 @@ def country_totals_from_warehouse(
     product = cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup())
     table = load_product(product, "cases_and_deaths", database)
     return warehouse_query(spark, table)
+
+
+def cases_in_external_table(
+    spark: SparkSession, root: str, database: str = EXTERNAL_DB
+) -> DataFrame:
+    """Loads the cases product into an external table, drops the table's declaration and
+    declares it again at the same place: the rows are still there, and are returned."""
+    inputs = Inputs(spark, root)
+    product = cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup())
+    location = external_location(spark, database, "cases_and_deaths")
+    table = create_external_table(
+        spark, "cases_and_deaths", schemas.CASES_AND_DEATHS_TABLE, location, database=database
+    )
+    reload_table(product, table)
+    spark.sql(f"DROP TABLE {table}")
+    create_external_table(
+        spark, "cases_and_deaths", schemas.CASES_AND_DEATHS_TABLE, location, database=database
+    )
+    return spark.table(table)
+
+
+def population_in_managed_table(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the population product into a catalog-owned table and returns it.
+
+    The table lives in a database whose folder is new for each session: without a metastore
+    the catalog is the session's own, and a managed table cannot be declared over a folder an
+    earlier session left behind.
+    """
+    database = session_database(spark)
+    inputs = Inputs(spark, root)
+    product = population_age_shares(inputs.population_by_age(), inputs.country_lookup())
+    table = create_managed_table(
+        spark, "population", schemas.POPULATION_TABLE, database=database
+    )
+    reload_table(product, table)
+    return spark.table(table)
+
+
+def session_database(spark: SparkSession, name: str = SESSION_DB) -> str:
+    """A database for this session's own tables, placed in a fresh folder when first made."""
+    if not spark.catalog.databaseExists(name):
+        location = scratch_path(spark, "session-db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{location}'")
+    return name

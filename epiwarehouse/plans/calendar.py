@@ -16,9 +16,18 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
 
     ``year`` is the ISO week-year, not the calendar year, so 2021-01-03 falls in 2020-W53.
     """
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("INTERVAL 1 DAY"))).alias("date")
+    return calendar_between(
+        spark.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
     )
+
+
+def calendar_between(bounds: DataFrame) -> DataFrame:
+    """The ISO calendar of every day from ``start`` to ``end`` of each row of ``bounds``.
+
+    The bounds stay in Spark (for example the span of a stored calendar or of a feed), so no
+    value passes through the driver.
+    """
+    days = bounds.select(F.explode(F.sequence("start", "end")).alias("date"))
     return days.select(
         "date",
         F.extract(F.lit("YEAROFWEEK"), F.col("date")).cast("int").alias("year"),

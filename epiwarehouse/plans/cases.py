@@ -63,3 +63,20 @@ def cases_and_deaths(feed: DataFrame, lookup: DataFrame, continent: str = "Europ
         "deaths_count",
         "source",
     )
+
+
+# The cases product as Spark SQL, over the feed and the lookup passed as ``feed`` and ``lookup``.
+CASES_AND_DEATHS_SQL = """
+SELECT f.country,
+       l.country_code_2_digit,
+       f.country_code AS country_code_3_digit,
+       f.population,
+       f.date AS reported_date,
+       sum(CASE WHEN f.indicator = 'confirmed cases' THEN f.daily_count END) AS cases_count,
+       sum(CASE WHEN f.indicator = 'deaths' THEN f.daily_count END) AS deaths_count,
+       f.source
+FROM {feed} AS f
+JOIN {lookup} AS l ON f.country = l.country
+WHERE f.continent = 'Europe' AND f.country IS NOT NULL
+GROUP BY f.country, l.country_code_2_digit, f.country_code, f.population, f.date, f.source
+"""

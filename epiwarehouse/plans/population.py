@@ -9,6 +9,32 @@ from pyspark.sql import types as T
 from epiwarehouse import schemas
 from epiwarehouse.functions import age_band, area_part, parse_flagged_share
 from epiwarehouse.operators import join_lookup_by_code, pivot_sum
+from epiwarehouse.sources.warehouse import quote_name
+from epiwarehouse.tables import MissingColumnsError
+
+
+def year_column(crosstab: DataFrame, year: int) -> str:
+    """The name of the cross-tab column holding ``year``.
+
+    Accepts the stored form ``y2019`` and the delivered form ``2019 `` (with its trailing
+    blank), so the same code reads either.
+    """
+    for name in crosstab.columns:
+        if name.strip() in (str(year), schemas.crosstab_year_column(year)):
+            return name
+    raise MissingColumnsError(f"no column for year {year} among {crosstab.columns}")
+
+
+def key_and_year(crosstab: DataFrame, year: int = 2019, key: str | None = None) -> DataFrame:
+    """The cross-tab's key column (its first by default) and one year's cells, unchanged.
+
+    Header names holding a comma, a backslash or a trailing blank are quoted, not cleaned.
+    """
+    key = key or crosstab.columns[0]
+    return crosstab.select(
+        F.col(quote_name(key)).alias("key"),
+        F.col(quote_name(year_column(crosstab, year))).alias("share_text"),
+    )
 
 
 def parsed_shares(
@@ -22,7 +48,7 @@ def parsed_shares(
     The key ``PC_<band>,<area>`` is split at commas; the cell's flag letters are removed,
     blanks trimmed and the rest read as ``dtype``, with missing or unreadable cells as NULL.
     """
-    cell = F.col(f"`{schemas.crosstab_year_column(year)}`")
+    cell = F.col(quote_name(year_column(crosstab, year)))
     return crosstab.select(
         age_band(key).alias("age_band"),
         area_part(key).alias("area"),

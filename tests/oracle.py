@@ -37,6 +37,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
