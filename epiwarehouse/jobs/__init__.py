@@ -13,6 +13,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """Text of the DuckDB statement ``<name>.sql`` kept beside the job modules."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

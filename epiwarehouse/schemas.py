@@ -1,4 +1,4 @@
-"""Schemas of the surveillance feeds, the reference tables and the warehouse tables.
+"""Schemas of the surveillance feeds, the dimension tables and the warehouse tables.
 
 Feed schemas list the columns the products read; a feed may carry more columns, and the
 readers check that these are present by name. Warehouse schemas fix the column order

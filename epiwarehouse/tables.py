@@ -1,4 +1,4 @@
-"""Reading the stored inputs: one Parquet table per feed or reference table in a folder.
+"""Reading the stored inputs: one Parquet table per feed or dimension in a folder.
 
 Feeds are read by column name. A reader fails when a column that the products need is
 missing, instead of letting a positional read put values under the wrong names.

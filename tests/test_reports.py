@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
-from epiwarehouse.jobs import reports
+from epiwarehouse.jobs import feeds, reports
 from epiwarehouse.plans.calendar import date_dimension, week_calendar
 from epiwarehouse.plans.quality import feed_row_losses, unmatched_country_names
 from epiwarehouse.tables import Inputs
@@ -109,3 +110,27 @@ def test_unmatched_names_get_the_smallest_normalized_match(spark):
     feed = spark.createDataFrame([("Saint Elo",), ("Saint Elo",), ("Nowhere",), ("Saint_Elo",), (None,)], "country string")
     out = {(r.feed, r.country): (r.rows, r.suggested_country) for r in unmatched_country_names({"f": feed}, lookup).collect()}
     assert out == {("f", "Saint Elo"): (2, "Saint_Elo"), ("f", "Nowhere"): (1, None)}
+
+
+def test_discovered_label_pivot_equals_the_declared_one(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    feed = Inputs(spark, root).hospital_admissions()
+    found = feeds.hospital_wide_discovered_labels(spark, root)
+    labels = sorted(r[0] for r in feed.select("indicator").distinct().collect() if r[0] is not None)
+    assert found.columns[:3] == ["country", "date", "source"]
+    assert sorted(c for c in found.columns[3:] if c != "null") == labels
+    expected = (
+        feed.groupBy("country", "date", "source")
+        .agg(
+            *[F.sum(F.when(F.col("indicator") == lab, F.col("value"))).alias(lab) for lab in labels],
+            F.sum(F.when(F.col("indicator").isNull(), F.col("value"))).alias("null"),
+        )
+        .select(*found.columns)
+    )
+    assert _rounded_rows(found) == _rounded_rows(expected)
+
+
+def _rounded_rows(df) -> Counter:
+    return Counter(
+        tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.collect()
+    )
