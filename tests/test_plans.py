@@ -53,3 +53,24 @@ def test_testing_product_is_map_only_over_the_feed(spark, data_root):
     # The only shuffle is the calendar's own reduction to weeks, on the broadcast side.
     assert _operators(plan, "Exchange") == 1
     assert "SortMergeJoin" not in plan
+
+
+def test_group_bounds_never_gather_a_country_in_one_task(spark, data_root):
+    from epiwarehouse.operators import partition_bounds
+
+    i = _inputs(spark, data_root)
+    plan = plan_text(partition_bounds(i.cases_deaths(), "country", "date"))
+    assert _operators(plan, "Window") == 0
+    assert _operators(plan, "BroadcastHashJoin") == 1
+    assert _operators(plan, "Exchange") == 0
+
+
+def test_dashboard_roll_ups_aggregate_before_they_join(spark, data_root):
+    from epiwarehouse.plans.analytics import country_cumulative_totals, weekly_cases_deaths
+
+    i = _inputs(spark, data_root)
+    totals = plan_text(country_cumulative_totals(i.cases_deaths(), i.country_lookup()))
+    weekly = plan_text(weekly_cases_deaths(i.cases_deaths(), i.country_lookup()))
+    assert _operators(totals, "Exchange") == 1
+    assert _operators(weekly, "Exchange") == 1
+    assert "partial_sum" in totals and "partial_sum" in weekly
