@@ -8,16 +8,13 @@ from pyspark.sql import functions as F
 from epiwarehouse import schemas
 from epiwarehouse.functions import age_band, area_after_first_comma, area_part, parse_flagged_share
 from epiwarehouse.operators import join_lookup_by_code
-from epiwarehouse.plans.population import age_shares_by_area, key_and_year
+from epiwarehouse.plans.population import age_shares_by_area, key_and_year, year_column
+from epiwarehouse.sources.warehouse import quote_name
 from epiwarehouse.tables import Inputs
 
 KEY = schemas.CROSSTAB_KEY
 
 
-def _year_cell(year: int):
-    return F.col(f"`{schemas.crosstab_year_column(year)}`")
-
-
 def crosstab_year_cells(spark: SparkSession, root: str, year: int = 2019) -> DataFrame:
     """The cross-tab key and one year's cell, both unchanged."""
     return key_and_year(Inputs(spark, root).population_by_age(), year, KEY)
@@ -33,10 +30,11 @@ def crosstab_rows_with_country(spark: SparkSession, root: str, year: int = 2019)
     """Cross-tab rows whose area is a lookup two-letter code, with the lookup's name and
     three-letter code and one year's cell unchanged."""
     inputs = Inputs(spark, root)
-    rows = inputs.population_by_age().select(
+    crosstab = inputs.population_by_age()
+    rows = crosstab.select(
         F.col(KEY).alias("key"),
         area_after_first_comma(KEY).alias("area"),
-        _year_cell(year).alias("share_text"),
+        F.col(quote_name(year_column(crosstab, year))).alias("share_text"),
     )
     joined = join_lookup_by_code(
         rows, inputs.country_lookup(), "area", "country_code_2_digit",

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
 from epiwarehouse.operators import (
-    broadcast_bounded,
     join_lookup_by_name,
     join_week_calendar,
     label_sums,
@@ -123,8 +122,3 @@ def weekly_from_measures(measures: DataFrame, weeks: DataFrame) -> DataFrame:
         "country", "year_week", "source", *LOOKUP_ATTRS, "week_start_date", "week_end_date"
     ).agg(*[F.sum(c).alias(c) for c in schemas.WEEKLY_HOSPITAL_LABELS.values()])
     return _weekly_columns(wide)
-
-
-def lookup_dimension(lookup: DataFrame) -> DataFrame:
-    """The lookup's name, codes and population, marked for broadcast when small."""
-    return broadcast_bounded(lookup.select("country", *LOOKUP_ATTRS))

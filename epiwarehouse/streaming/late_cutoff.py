@@ -74,10 +74,17 @@ def late_cutoff_counts(
     """
     parts = closed.select("country", "date", "event_time", "cases", "deaths")
     if feed is not None:
-        rows = counted_rows(feed, lateness_days)
+        rows = feed
         if watermark:
+            # event_time >= since implies both dates are on or after its day; those two tests
+            # reach the Parquet scan and skip the files and row groups of closed days.
             since = F.to_timestamp(F.lit(watermark)) - F.expr("INTERVAL 1 DAY")
-            rows = rows.where(F.col("event_time") >= since)
+            rows = rows.where(
+                (F.col("snapshot_date") >= F.to_date(since)) & (F.col("date") >= F.to_date(since))
+            )
+            rows = counted_rows(rows, lateness_days).where(F.col("event_time") >= since)
+        else:
+            rows = counted_rows(rows, lateness_days)
         open_groups = rows.groupBy("country", "date", "event_time").agg(
             *label_sums("indicator", "daily_count", COUNTED_LABELS)
         )
