@@ -131,3 +131,13 @@ def approx_distinct_sources_per_country(spark: SparkSession, root: str) -> DataF
 def approx_positivity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of positivity per week label."""
     return analytics.approx_positivity_quantiles(Inputs(spark, root).testing())
+
+
+def cases_revisions_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """How each country-day case count changed after the first snapshot that reported it."""
+    return quality.cases_revisions(Inputs(spark, root).cases_deaths())
+
+
+def testing_positivity_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Testing rows whose positivity or counts disagree, with the reason."""
+    return quality.testing_inconsistencies(Inputs(spark, root).testing())

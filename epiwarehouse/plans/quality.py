@@ -161,3 +161,58 @@ def week_label_mismatches(hospital: DataFrame) -> DataFrame:
         .groupBy("year_week", "iso_week")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def cases_revisions(feed: DataFrame, indicator: str = "confirmed cases") -> DataFrame:
+    """How each country-day count changed after the first snapshot that reported it.
+
+    Per (country, date): the first snapshot carrying a row of ``indicator``, the count summed
+    over that snapshot's rows, the final count over every snapshot, their difference and the
+    number of snapshots. Rows are first summed per snapshot with partial aggregation, so a
+    country with many rows shuffles no more than one row per day and snapshot.
+    """
+    per_snapshot = (
+        feed.where((F.col("indicator") == indicator) & F.col("date").isNotNull())
+        .groupBy("country", "date", "snapshot_date")
+        .agg(F.sum("daily_count").alias("count"))
+    )
+    per_day = per_snapshot.groupBy("country", "date").agg(
+        F.min("snapshot_date").alias("first_snapshot_date"),
+        F.min_by("count", "snapshot_date").alias("first_count"),
+        F.sum("count").alias("final_count"),
+        F.count(F.lit(1)).alias("snapshots"),
+    )
+    return per_day.withColumn("revision", F.col("final_count") - F.col("first_count"))
+
+
+def testing_inconsistencies(testing: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Testing rows whose figures disagree, each with the first reason found.
+
+    ``more_cases_than_tests`` when positives exceed tests; ``rate_without_tests`` when tests are
+    0 but a positivity is given; ``rate_mismatch`` when the positivity differs from
+    100 * new_cases / tests_done by more than ``tolerance`` percentage points.
+    """
+    expected = F.col("new_cases").cast("double") * 100 / F.col("tests_done")
+    reason = (
+        F.when(F.col("new_cases") > F.col("tests_done"), "more_cases_than_tests")
+        .when((F.col("tests_done") == 0) & F.col("positivity_rate").isNotNull(), "rate_without_tests")
+        .when(
+            (F.col("tests_done") > 0) & (F.abs(F.col("positivity_rate") - expected) > tolerance),
+            "rate_mismatch",
+        )
+    )
+    return (
+        testing.withColumn("reason", reason)
+        .where(F.col("reason").isNotNull())
+        .select(
+            "country",
+            "year_week",
+            "new_cases",
+            "tests_done",
+            "positivity_rate",
+            F.when(F.col("tests_done") > 0, expected).alias("expected_positivity"),
+            "reason",
+            "testing_data_source",
+            "snapshot_date",
+        )
+    )
