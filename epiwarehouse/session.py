@@ -2,8 +2,8 @@
 
 Every location is derived from the session's own settings, so the same code runs on a laptop
 and on a cluster whose shared storage is named in ``spark.checkpoint.dir`` and
-``spark.sql.warehouse.dir``. Only when ``spark.checkpoint.dir`` is unset (a bare local
-session, as in tests) does a job pick a fresh local folder of its own.
+``spark.sql.warehouse.dir``. Only when ``spark.checkpoint.dir`` is unset does a job pick a
+folder of its own: a fresh local one for a local session, one under the warehouse otherwise.
 """
 
 from __future__ import annotations
@@ -23,14 +23,23 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, making sure ``DataFrame.checkpoint`` can use it."""
+    """The shared folder for checkpoints and intermediate results.
+
+    ``spark.checkpoint.dir`` when the session names one. Otherwise a local session (tests, a
+    laptop) gets a fresh folder on its own disk, and a cluster session a folder under the
+    warehouse folder, which its executors share; a machine-local folder would be invisible to
+    them.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        if sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        else:
+            root = f"{warehouse_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
         spark.conf.set(CHECKPOINT_CONF, root)
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
