@@ -118,3 +118,19 @@ def test_crosstab_cell_and_key_parsing(spark):
         ("Y15_24", "None", "None", "None"),
         ("Y25_49", "AB", "AB,X", "None"),
     ]
+
+
+def test_group_bounds_keep_a_hot_key_spread_over_tasks(spark):
+    # A third of the rows carry one key; made up for the test.
+    df = spark.range(30_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot"))
+        .otherwise(F.concat(F.lit("k"), (F.col("id") % 500).cast("string")))
+        .alias("country"),
+        F.date_add(F.lit("2020-01-01").cast("date"), (F.col("id") % 900).cast("int")).alias("date"),
+    ).repartition(8)
+    out = partition_bounds(df, "country", "date").where("country = 'hot'")
+    spread = out.select(F.spark_partition_id().alias("p")).distinct().count()
+    assert spread == 8
+    bounds = out.select("first_date", "last_date").distinct().collect()
+    last_offset = max(i % 900 for i in range(0, 30_000, 3))
+    assert [tuple(b) for b in bounds] == [(D(2020, 1, 1), D(2020, 1, 1) + dt.timedelta(days=last_offset))]
