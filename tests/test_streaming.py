@@ -43,9 +43,9 @@ def _run(query):
 
 
 def _cases(spark, rows):
-    """rows: (country, indicator, count, date, snapshot)."""
+    """rows: (country, indicator, count, date, snapshot); a count of 7 comes without a code."""
     return spark.createDataFrame(
-        [(c, "AAA", "Europe", 1000, i, n, d, None, "s1", s) for c, i, n, d, s in rows],
+        [(c, None if n == 7 else "AAA", "Europe", 1000, i, n, d, None, "s1", s) for c, i, n, d, s in rows],
         schemas.CASES_DEATHS,
     )
 
