@@ -44,8 +44,8 @@ def week_calendar(dim_date: DataFrame) -> DataFrame:
     """One row per week label with the first and last day that carries it.
 
     A week cut by the calendar's ends keeps only the days present, so a calendar starting on
-    2020-01-01 gives 2020-W01 from 2020-01-01 to 2020-01-05. One aggregation replaces the
-    separate min and max self-joins of a hand-written version.
+    2020-01-01 gives 2020-W01 from 2020-01-01 to 2020-01-05. One aggregation gives both bounds,
+    and joining facts to this one row per label never multiplies them by the days of a week.
     """
     return (
         day_labels(dim_date)
