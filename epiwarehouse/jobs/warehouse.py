@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import materialize
+from epiwarehouse.operators import staged
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_product
 from epiwarehouse.plans.refresh import RAW_INPUTS, warehouse_refresh
@@ -74,7 +74,6 @@ def append_cases_and_deaths_twice(
     """Appends the cases product to an emptied history table twice, as two daily runs of an
     append-only load would; returns the table, holding every product row twice."""
     inputs = Inputs(spark, root)
-    product = materialize(cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup()))
     table = declare_table(
         spark,
         "cases_and_deaths",
@@ -83,8 +82,9 @@ def append_cases_and_deaths_twice(
         database=database,
     )
     truncate_table(spark, table)
-    table_append(product, table)
-    table_append(product, table)
+    with staged(cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup())) as product:
+        table_append(product, table)
+        table_append(product, table)
     return spark.table(table)
 
 
@@ -95,10 +95,8 @@ def reload_cases_by_year(spark: SparkSession, root: str, database: str = BY_YEAR
     Overwrites replace only the partitions present in the load.
     """
     inputs = Inputs(spark, root)
-    product = materialize(
-        cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup()).withColumn(
-            "reported_year", F.year("reported_date")
-        )
+    product_rows = cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup()).withColumn(
+        "reported_year", F.year("reported_date")
     )
     schema = T.StructType(
         schemas.CASES_AND_DEATHS_TABLE.fields + [T.StructField("reported_year", schemas.INT)]
@@ -111,9 +109,10 @@ def reload_cases_by_year(spark: SparkSession, root: str, database: str = BY_YEAR
         partition_by=("reported_year",),
         database=database,
     )
-    reload_table(product, table)
-    reload_table(product, table)
-    reload_table(product.where(F.col("reported_year") == 2021), table)
+    with staged(product_rows) as product:
+        reload_table(product, table)
+        reload_table(product, table)
+        reload_table(product.where(F.col("reported_year") == 2021), table)
     return spark.table(table).select(*schemas.CASES_AND_DEATHS_TABLE.fieldNames())
 
 

@@ -9,6 +9,7 @@ from epiwarehouse.operators.joins import (
     join_lookup_by_name,
     join_week_calendar,
     materialize,
+    staged,
 )
 from epiwarehouse.operators.pivots import label_sums, pivot_discover_labels, pivot_sum
 from epiwarehouse.operators.routing import route_by_prefix, split_by_prefix
@@ -37,4 +38,5 @@ __all__ = [
     "sort_entity_latest_first",
     "sort_globally",
     "split_by_prefix",
+    "staged",
 ]

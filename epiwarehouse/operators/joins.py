@@ -8,7 +8,8 @@ adaptive execution splitting skewed partitions).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +63,24 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame, purpose: str = "stage") -> Iterator[DataFrame]:
+    """``materialize`` for use within one block: the copy is emptied when the block ends.
+
+    For intermediate results that a job reuses and then no longer needs, so daily loads and
+    stream triggers do not leave a copy behind each time. The folder is emptied by overwriting
+    it with no rows; it was made by this call and nothing else reads it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    copy = spark.read.parquet(path)
+    try:
+        yield copy
+    finally:
+        spark.createDataFrame([], copy.schema).write.mode("overwrite").parquet(path)
+
+
 def join_lookup_by_name(
     fact: DataFrame, lookup: DataFrame, attrs: Sequence[str], key: str = "country"
 ) -> DataFrame:

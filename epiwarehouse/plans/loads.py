@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import materialize
+from epiwarehouse.operators import staged
 from epiwarehouse.plans.hospital import (
     daily_from_measures,
     hospital_measures,
@@ -47,17 +47,17 @@ def hospital_admissions_load(
     """The hospital job: one pass over the feed loads both hospital tables.
 
     The routed, lookup-matched feed is summed once to the finest grain either table needs and
-    checkpointed to shared storage; both tables are finished from that checkpoint, so the feed
-    is scanned once and a lost executor cannot force a rescan. Each table is replaced by
-    overwrite, so a rerun after a failure between the two loads leaves one copy in each.
-    Returns (table_name, row_count) read back from the loaded tables.
+    written to shared storage; both tables are finished from that copy, so the feed is scanned
+    once and a lost executor cannot force a rescan. The copy is emptied once both are loaded.
+    Each table is replaced by overwrite, so a rerun after a failure between the two loads leaves
+    one copy in each. Returns (table_name, row_count) read back from the loaded tables.
     """
     spark = feed.sparkSession
-    measures = materialize(hospital_measures(feed, lookup))
-    daily = load_product(daily_from_measures(measures), "daily_hospital_admissions", database)
-    weekly = load_product(
-        weekly_from_measures(measures, weeks), "weekly_hospital_admissions", database
-    )
+    with staged(hospital_measures(feed, lookup), "hospital-measures") as measures:
+        daily = load_product(daily_from_measures(measures), "daily_hospital_admissions", database)
+        weekly = load_product(
+            weekly_from_measures(measures, weeks), "weekly_hospital_admissions", database
+        )
     return table_row_counts(
         spark, {"daily_hospital_admissions": daily, "weekly_hospital_admissions": weekly}
     )

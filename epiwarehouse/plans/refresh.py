@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import materialize
+from epiwarehouse.operators import staged
 from epiwarehouse.plans.calendar import week_calendar
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.hospital import (
@@ -85,9 +85,11 @@ def warehouse_refresh(
     weeks = week_calendar(raw["dim_date"])
 
     def hospital_tables() -> None:
-        measures = materialize(hospital_measures(raw["hospital_admissions"], lookup))
-        reload_table(daily_from_measures(measures), tables["daily_hospital_admissions"])
-        reload_table(weekly_from_measures(measures, weeks), tables["weekly_hospital_admissions"])
+        with staged(hospital_measures(raw["hospital_admissions"], lookup), "hospital") as measures:
+            reload_table(daily_from_measures(measures), tables["daily_hospital_admissions"])
+            reload_table(
+                weekly_from_measures(measures, weeks), tables["weekly_hospital_admissions"]
+            )
 
     run_concurrently(
         [

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epiwarehouse.operators import materialize
+from epiwarehouse.operators import staged
 from epiwarehouse.sources.warehouse import reload_table
 
 
@@ -54,7 +54,7 @@ class PartitionMerge:
             kept = current.join(updated, same_key, "left_anti")
             # Written to shared storage first: the table's partitions are read here and
             # replaced below.
-            merged = materialize(kept.unionByName(updated.select(*current.columns)), "merge")
-            reload_table(merged, self.table)
+            with staged(kept.unionByName(updated.select(*current.columns)), "merge") as merged:
+                reload_table(merged, self.table)
         finally:
             updated.unpersist()
