@@ -56,9 +56,8 @@ def routed_hospital_rows(spark: SparkSession, root: str) -> DataFrame:
     One pass over the feed; rows with other or NULL indicators go to no branch.
     """
     feed = Inputs(spark, root).hospital_admissions()
-    routed = route_by_prefix(
-        feed, "indicator", {"daily": schemas.DAILY_PREFIX, "weekly": schemas.WEEKLY_PREFIX}, "branch"
-    )
+    prefixes = {"daily": schemas.DAILY_PREFIX, "weekly": schemas.WEEKLY_PREFIX}
+    routed = route_by_prefix(feed, "indicator", prefixes, "branch")
     return routed.select("branch", *feed.columns)
 
 

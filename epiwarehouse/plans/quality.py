@@ -138,7 +138,11 @@ def bad_week_label_rows(hospital: DataFrame, testing: DataFrame, weeks: DataFram
     """Weekly feed rows whose week label is NULL or no calendar label, every repeat kept."""
     labels = broadcast_bounded(weeks.select("year_week"))
     h = hospital.join(labels, on="year_week", how="left_anti").select(
-        F.lit("hospital_admissions").alias("feed"), "country", "year_week", "source", "snapshot_date"
+        F.lit("hospital_admissions").alias("feed"),
+        "country",
+        "year_week",
+        "source",
+        "snapshot_date",
     )
     t = testing.join(labels, on="year_week", how="left_anti").select(
         F.lit("testing").alias("feed"),
@@ -195,7 +199,10 @@ def testing_inconsistencies(testing: DataFrame, tolerance: float = 0.01) -> Data
     expected = F.col("new_cases").cast("double") * 100 / F.col("tests_done")
     reason = (
         F.when(F.col("new_cases") > F.col("tests_done"), "more_cases_than_tests")
-        .when((F.col("tests_done") == 0) & F.col("positivity_rate").isNotNull(), "rate_without_tests")
+        .when(
+            (F.col("tests_done") == 0) & F.col("positivity_rate").isNotNull(),
+            "rate_without_tests",
+        )
         .when(
             (F.col("tests_done") > 0) & (F.abs(F.col("positivity_rate") - expected) > tolerance),
             "rate_mismatch",

@@ -34,7 +34,9 @@ def counted_rows(feed: DataFrame, lateness_days: int) -> DataFrame:
     ).withColumn("event_time", F.least("date", "snapshot_date").cast("timestamp"))
 
 
-def late_cutoff_stream(stream: DataFrame, lateness_days: int = 14, disorder_days: int = 0) -> DataFrame:
+def late_cutoff_stream(
+    stream: DataFrame, lateness_days: int = 14, disorder_days: int = 0
+) -> DataFrame:
     """Streaming (country, date, event_time) sums, each emitted once its day has closed."""
     rows = counted_rows(stream, lateness_days).withWatermark(
         "event_time", f"{lateness_days + disorder_days} days"
@@ -115,9 +117,8 @@ def run_late_cutoff_counts(
     stream = read_feed_stream(
         spark, landing, schemas.CASES_DEATHS, "parquet", max_files_per_trigger
     )
-    return start_late_cutoff(
-        late_cutoff_stream(stream, lateness_days, disorder_days), location, checkpoint, available_now
-    )
+    sums = late_cutoff_stream(stream, lateness_days, disorder_days)
+    return start_late_cutoff(sums, location, checkpoint, available_now)
 
 
 def current_watermark(query: StreamingQuery) -> str | None:

@@ -130,10 +130,11 @@ def refresh_cases_and_deaths(
 ) -> StreamingQuery:
     """Keep the month-partitioned ``table`` equal to the cases product over every landed
     notification file under ``landing``."""
-    stream = read_feed_stream(spark, landing, schemas.CASES_DEATHS, "parquet", max_files_per_trigger)
-    return start_table_refresh(
-        cases_and_deaths_updates(stream, lookup), table, CASES_TABLE_KEYS, checkpoint, available_now
+    stream = read_feed_stream(
+        spark, landing, schemas.CASES_DEATHS, "parquet", max_files_per_trigger
     )
+    updates = cases_and_deaths_updates(stream, lookup)
+    return start_table_refresh(updates, table, CASES_TABLE_KEYS, checkpoint, available_now)
 
 
 def refresh_daily_hospital_admissions(
@@ -150,6 +151,5 @@ def refresh_daily_hospital_admissions(
     stream = read_feed_stream(
         spark, landing, schemas.HOSPITAL_ADMISSIONS, "parquet", max_files_per_trigger
     )
-    return start_table_refresh(
-        daily_hospital_updates(stream, lookup), table, DAILY_HOSPITAL_KEYS, checkpoint, available_now
-    )
+    updates = daily_hospital_updates(stream, lookup)
+    return start_table_refresh(updates, table, DAILY_HOSPITAL_KEYS, checkpoint, available_now)
