@@ -46,8 +46,9 @@ def append_weekly_testing(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
-    """Append the conformed rows of every testing file landing under ``landing`` to the table
-    stored at ``location``."""
-    stream = read_feed_stream(spark, landing, schemas.TESTING, "parquet", max_files_per_trigger)
+    """Append the conformed rows of every testing file landing under ``landing`` (Parquet, or
+    CSV with a header) to the table stored at ``location``."""
+    stream = read_feed_stream(spark, landing, schemas.TESTING, fmt, max_files_per_trigger)
     return start_append(testing_rows(stream, lookup, weeks), location, checkpoint, available_now)

@@ -127,12 +127,11 @@ def refresh_cases_and_deaths(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep the month-partitioned ``table`` equal to the cases product over every landed
-    notification file under ``landing``."""
-    stream = read_feed_stream(
-        spark, landing, schemas.CASES_DEATHS, "parquet", max_files_per_trigger
-    )
+    notification file under ``landing`` (Parquet, or CSV with a header for ``fmt="csv"``)."""
+    stream = read_feed_stream(spark, landing, schemas.CASES_DEATHS, fmt, max_files_per_trigger)
     updates = cases_and_deaths_updates(stream, lookup)
     return start_table_refresh(updates, table, CASES_TABLE_KEYS, checkpoint, available_now)
 
@@ -145,11 +144,12 @@ def refresh_daily_hospital_admissions(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Keep the month-partitioned ``table`` equal to the daily hospital product over every
-    landed hospital file under ``landing``."""
+    landed hospital file under ``landing`` (Parquet, or CSV with a header)."""
     stream = read_feed_stream(
-        spark, landing, schemas.HOSPITAL_ADMISSIONS, "parquet", max_files_per_trigger
+        spark, landing, schemas.HOSPITAL_ADMISSIONS, fmt, max_files_per_trigger
     )
     updates = daily_hospital_updates(stream, lookup)
     return start_table_refresh(updates, table, DAILY_HOSPITAL_KEYS, checkpoint, available_now)

@@ -7,6 +7,7 @@ missing, instead of letting a positional read put values under the wrong names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiwarehouse import schemas
@@ -33,13 +34,14 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored input by name, checking its columns and selecting them by name.
 
-    Extra columns are dropped; the scan only reads what the schema names, and Catalyst prunes
-    further to what a plan uses.
+    Each column is cast to its declared type (a no-op when the stored type already matches), so
+    products see the same types whatever wrote the input. Extra columns are dropped; the scan
+    only reads what the schema names, and Catalyst prunes further to what a plan uses.
     """
     df = spark.read.parquet(table_path(root, name))
     schema = schemas.FEEDS[name]
     require_columns(df, schema, name)
-    return df.select(*schema.fieldNames())
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Inputs:

@@ -131,3 +131,12 @@ def test_listing_manifest_and_newest_snapshot(spark, scratch_dir):
     newest = {r.feed: r for r in newest_snapshot_per_feed(listing).collect()}
     assert set(newest) == {"cases_deaths", "Testing"}
     assert (newest["cases_deaths"].files_in_newest, newest["cases_deaths"].bytes_in_newest) == (2, 10)
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch_dir, capsys):
+    from epiwarehouse.__main__ import available_jobs, main
+
+    assert {"refresh_warehouse", "load_cases_and_deaths", "feed_row_losses"} <= set(available_jobs())
+    out = os.path.join(scratch_dir, "totals")
+    assert main(["country_cumulative_totals", f"{data_root}/sf0.001", "--write", out]) == 0
+    assert spark.read.parquet(out).count() > 0

@@ -143,3 +143,25 @@ def test_arrival_counts_cover_everything_landed(spark, scratch_dir):
     _run(track_arrivals(spark, landing, table, checkpoint))
     out = {(r.feed, r.files, r.bytes, r.empty_files) for r in spark.table(table).collect()}
     assert out == {("a", 2, 10, 1), ("A", 1, 5, 0)}
+
+
+def test_testing_stream_reads_csv_files_with_a_checked_header(spark, scratch_dir):
+    # Invented testing rows as a landed text file.
+    lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
+    weeks = week_calendar(date_dimension(spark, D(2020, 1, 1), D(2020, 12, 31)))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(f"{landing}/2020-03-09")
+    header = ",".join(schemas.TESTING.fieldNames())
+    with open(f"{landing}/2020-03-09/part.csv", "w", encoding="utf-8") as f:
+        f.write(header + "\n")
+        f.write('Alpha,XX,2020-W10,5,100,1000,10.0,5.0,"lab, central",2020-03-09\n')
+        f.write("Alpha,XX,2020-W11,,0,1000,,,lab,2020-03-16\n")
+    db = f"s_{uuid.uuid4().hex[:8]}"
+    location = f"{scratch_dir}/testing"
+    table = declare_table(spark, "testing", schemas.TESTING_TABLE, location, database=db)
+    _run(append_weekly_testing(
+        spark, landing, lookup, weeks, location, f"{scratch_dir}/checkpoint", fmt="csv"
+    ))
+    rows = {r.year_week: r for r in spark.table(table).collect()}
+    assert rows["2020-W10"].testing_data_source == "lab, central"
+    assert rows["2020-W11"].new_cases is None and rows["2020-W11"].tests_done == 0
