@@ -20,6 +20,7 @@ from epiwarehouse.sources.warehouse import (
     create_managed_table,
     declare_table,
     quote_name,
+    quote_text,
     reload_table,
     table_append,
     truncate_table,
@@ -167,5 +168,7 @@ def session_database(spark: SparkSession, name: str = SESSION_DB) -> str:
     """A database for this session's own tables, placed in a fresh folder when first made."""
     if not spark.catalog.databaseExists(name):
         location = scratch_path(spark, "session-db")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION '{location}'")
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(location)}"
+        )
     return name

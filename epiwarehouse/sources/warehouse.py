@@ -20,6 +20,11 @@ def quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quote_text(text: str) -> str:
+    """A Spark SQL string literal holding ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def qualified(database: str | None, table: str) -> str:
     """``database.table`` with both parts quoted, or the bare quoted table name."""
     return f"{quote_name(database)}.{quote_name(table)}" if database else quote_name(table)
@@ -57,7 +62,7 @@ def declare_table(
         ddl.append(f"PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})")
         ddl.append("OPTIONS ('partitionOverwriteMode' = 'dynamic')")
     if location:
-        ddl.append(f"LOCATION '{location}'")
+        ddl.append(f"LOCATION {quote_text(location)}")
     spark.sql(" ".join(ddl))
     return name
 
