@@ -262,3 +262,25 @@ def test_country_with_only_missing_cells_gets_a_row_of_nulls(spark, lookup):
     rows = population_age_shares(tab, lookup).collect()
     assert len(rows) == 1
     assert all(rows[0][c] is None for c in schemas.AGE_BAND_LABELS.values())
+
+
+def test_empty_feeds_give_empty_products(spark, lookup, weeks):
+    from epiwarehouse.operators import partition_bounds
+    from epiwarehouse.plans.analytics import country_cumulative_totals, recomputed_14_day_rate
+    from epiwarehouse.plans.quality import duplicate_rows, feed_row_losses
+
+    cases = spark.createDataFrame([], schemas.CASES_DEATHS)
+    hospital = spark.createDataFrame([], schemas.HOSPITAL_ADMISSIONS)
+    testing = spark.createDataFrame([], schemas.TESTING)
+    outputs = [
+        cases_and_deaths(cases, lookup),
+        daily_hospital_admissions(hospital, lookup),
+        weekly_hospital_admissions(hospital, lookup, weeks),
+        weekly_testing(testing, lookup, weeks),
+        partition_bounds(cases, "country", "date"),
+        country_cumulative_totals(cases, lookup),
+        recomputed_14_day_rate(cases, lookup),
+        duplicate_rows(cases),
+    ]
+    assert [df.count() for df in outputs] == [0] * len(outputs)
+    assert feed_row_losses(cases, hospital, testing, lookup, weeks).count() == 0
