@@ -10,7 +10,7 @@ from epiwarehouse import schemas
 from epiwarehouse.operators import staged
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_product
-from epiwarehouse.plans.refresh import RAW_INPUTS, warehouse_refresh
+from epiwarehouse.plans.refresh import RAW_INPUTS, refresh_from_landing, warehouse_refresh
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.session import external_location, raw_zone_root, scratch_path
 from epiwarehouse.sources.landing import feed_manifest, newest_snapshot_per_feed
@@ -172,3 +172,11 @@ def session_database(spark: SparkSession, name: str = SESSION_DB) -> str:
             f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(location)}"
         )
     return name
+
+
+def refresh_warehouse_from_landing(
+    spark: SparkSession, root: str, database: str = WAREHOUSE_DB
+) -> DataFrame:
+    """The daily run over a landing area ``root/<feed>/<yyyy-MM-dd>/`` of delivered text files:
+    rows per loaded table."""
+    return refresh_from_landing(spark, root, raw_zone_root(spark), database)

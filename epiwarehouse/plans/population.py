@@ -40,18 +40,21 @@ def key_and_year(crosstab: DataFrame, year: int = 2019, key: str | None = None)
 def parsed_shares(
     crosstab: DataFrame,
     year: int = 2019,
-    key: str = schemas.CROSSTAB_KEY,
+    key: str | None = None,
     dtype: T.DecimalType = schemas.SHARE,
 ) -> DataFrame:
     """(age_band, area, share) per cross-tab row for one year column.
 
-    The key ``PC_<band>,<area>`` is split at commas; the cell's flag letters are removed,
-    blanks trimmed and the rest read as ``dtype``, with missing or unreadable cells as NULL.
+    The key column (the first, by default: ``indic_geo`` as stored, ``indic_de,geo\\time`` as
+    delivered) reads ``PC_<band>,<area>`` and is split at commas; the cell's flag letters are
+    removed, blanks trimmed and the rest read as ``dtype``, with missing or unreadable cells as
+    NULL.
     """
+    key_col = F.col(quote_name(key or crosstab.columns[0]))
     cell = F.col(quote_name(year_column(crosstab, year)))
     return crosstab.select(
-        age_band(key).alias("age_band"),
-        area_part(key).alias("area"),
+        age_band(key_col).alias("age_band"),
+        area_part(key_col).alias("area"),
         parse_flagged_share(cell, dtype).alias("share"),
     )
 

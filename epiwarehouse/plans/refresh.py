@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epiwarehouse import schemas
 from epiwarehouse.operators import staged
@@ -20,8 +21,13 @@ from epiwarehouse.plans.loads import WAREHOUSE_DB, declare_warehouse_table
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.plans.testing import weekly_testing
 from epiwarehouse.session import run_concurrently
-from epiwarehouse.sources.landing import feed_manifest
+from epiwarehouse.sources.landing import (
+    feed_manifest,
+    list_landing_area,
+    newest_snapshot_per_feed,
+)
 from epiwarehouse.sources.raw_zone import read_raw_copy, stage_raw_copy
+from epiwarehouse.sources.text_files import read_csv_declared, read_csv_strings, read_tsv
 from epiwarehouse.sources.warehouse import reload_table, table_row_counts
 
 # The seven inputs staged in the raw zone; the country response feed stops there.
@@ -104,3 +110,67 @@ def warehouse_refresh(
         ]
     )
     return table_row_counts(spark, tables)
+
+
+# Landing folder of each raw input, where the two names differ.
+LANDING_FOLDERS = {"response_measures": "country_response"}
+# Feeds delivered without a snapshot column: the snapshot is the day of their folder.
+SNAPSHOT_FEEDS = ("cases_deaths", "hospital_admissions", "testing")
+
+
+def _snapshot_read(spark: SparkSession, path: str, feed: str, day) -> DataFrame:
+    """One feed's files of one snapshot folder, read as the products expect them."""
+    if feed in SNAPSHOT_FEEDS:
+        schema = schemas.FEEDS[feed]
+        delivered = T.StructType([f for f in schema.fields if f.name != "snapshot_date"])
+        rows = read_csv_declared(spark, path, delivered)
+        return rows.withColumn("snapshot_date", F.lit(day).cast("date"))
+    if feed in ("country_lookup", "dim_date"):
+        return read_csv_declared(spark, path, schemas.FEEDS[feed])
+    if feed == "population_by_age":
+        return read_tsv(spark, path)
+    return read_csv_strings(spark, path)
+
+
+def newest_landed_inputs(
+    spark: SparkSession, landing_root: str, listing: DataFrame
+) -> dict[str, DataFrame]:
+    """Each raw input read from its folder's newest snapshot holding a non-empty file.
+
+    A snapshot folder holds a whole feed as delivered that day, so the newest one is all a
+    refresh needs; a late or replayed older snapshot changes nothing. One row per landing
+    folder (a handful) is collected to build the paths.
+    """
+    newest = {
+        r["feed"]: r["newest_snapshot_date"]
+        for r in newest_snapshot_per_feed(listing).collect()
+        if r["newest_snapshot_date"] is not None
+    }
+    inputs = {}
+    for feed in RAW_INPUTS:
+        folder = LANDING_FOLDERS.get(feed, feed)
+        if folder not in newest:
+            raise FeedsNotLandedError(f"no non-empty snapshot of {folder} under {landing_root}")
+        day = newest[folder]
+        path = f"{landing_root.rstrip('/')}/{folder}/{day.isoformat()}"
+        inputs[feed] = _snapshot_read(spark, path, feed, day)
+    return inputs
+
+
+def refresh_from_landing(
+    spark: SparkSession,
+    landing_root: str,
+    raw_root: str,
+    database: str = WAREHOUSE_DB,
+    year: int = 2019,
+) -> DataFrame:
+    """The daily run over a landing area of delivered text files; rows per loaded table.
+
+    The landing area is listed with a distributed file scan, every expected feed is checked,
+    each input is read from its newest non-empty snapshot folder with its declared schema, and
+    the warehouse is refreshed from those inputs as in ``warehouse_refresh``.
+    """
+    listing = list_landing_area(spark, landing_root)
+    check_fetched_feeds(listing)
+    inputs = newest_landed_inputs(spark, landing_root, listing)
+    return warehouse_refresh(spark, inputs, listing, raw_root, database, year)
