@@ -82,3 +82,34 @@ def test_refresh_stops_before_loading_when_a_fetched_feed_is_missing(spark, scra
     with pytest.raises(FeedsNotLandedError, match="testing"):
         refresh_from_landing(spark, landing, os.path.join(scratch_dir, "raw"), "never_loaded")
     assert not spark.catalog.databaseExists("never_loaded")
+
+
+def test_snapshot_stream_keeps_the_newest_snapshot_when_an_older_one_lands(spark, scratch_dir):
+    from epiwarehouse.streaming.snapshots import start_snapshot_refresh
+
+    landing = os.path.join(scratch_dir, "landing")
+    raw, checkpoint = os.path.join(scratch_dir, "raw"), os.path.join(scratch_dir, "checkpoint")
+    db = f"l_{uuid.uuid4().hex[:8]}"
+
+    def run():
+        query = start_snapshot_refresh(spark, landing, raw, checkpoint, db)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    def cases():
+        # The stream rewrites the table from its own session; this session refreshes its view.
+        spark.catalog.refreshTable(f"{db}.cases_and_deaths")
+        rows = spark.table(f"{db}.cases_and_deaths").collect()
+        return sorted(((r.source, r.cases_count, r.deaths_count) for r in rows), key=repr)
+
+    day2 = "cases_deaths/2020-03-02/part-0.csv"
+    _land(landing, {k: v for k, v in FILES.items() if not k.startswith("cases_deaths/") or k == day2})
+    run()
+    assert cases() == sorted([("lab", 3, None), ("lab", None, 1)], key=repr)
+    _land(landing, {"cases_deaths/2020-03-01/part-0.csv": FILES["cases_deaths/2020-03-01/part-0.csv"]})
+    run()
+    assert cases() == sorted([("lab", 3, None), ("lab", None, 1)], key=repr)
+    newer = CASES_HEADER + "\nAlpha,AAA,Europe,1000,confirmed cases,8,2020-03-04,,new\n"
+    _land(landing, {"cases_deaths/2020-03-05/part-0.csv": newer})
+    run()
+    assert cases() == [("new", 8, None)]
