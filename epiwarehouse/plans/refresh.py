@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,7 +119,7 @@ LANDING_FOLDERS = {"response_measures": "country_response"}
 SNAPSHOT_FEEDS = ("cases_deaths", "hospital_admissions", "testing")
 
 
-def _snapshot_read(spark: SparkSession, path: str, feed: str, day) -> DataFrame:
+def _snapshot_read(spark: SparkSession, path: str, feed: str, day: dt.date) -> DataFrame:
     """One feed's files of one snapshot folder, read as the products expect them."""
     if feed in SNAPSHOT_FEEDS:
         schema = schemas.FEEDS[feed]
