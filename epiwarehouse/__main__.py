@@ -35,6 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", help="folder holding one Parquet table per input")
     parser.add_argument("--write", metavar="PATH", help="write the result as Parquet to PATH")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
+    parser.add_argument(
+        "--explain", action="store_true", help="print the result's formatted physical plan"
+    )
     if argv is None and "--list" in sys.argv[1:]:
         for name in sorted(jobs):
             print(f"{name:40s} {(jobs[name].__doc__ or '').strip().splitlines()[0]}")
@@ -42,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"epiwarehouse-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.root)
+    if args.explain:
+        result.explain("formatted")
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     else:
