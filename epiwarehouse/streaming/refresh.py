@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import broadcast_bounded, label_sums
-from epiwarehouse.plans.cases import CASES_KEYS, european_rows
-from epiwarehouse.plans.hospital import LOOKUP_ATTRS
+from epiwarehouse.plans.cases import cases_and_deaths
+from epiwarehouse.plans.hospital import daily_hospital_admissions
 from epiwarehouse.sources.warehouse import declare_table
 from epiwarehouse.streaming.merge import PartitionMerge
 from epiwarehouse.streaming.sources import read_feed_stream
@@ -51,44 +50,14 @@ def declare_stream_table(
 
 
 def cases_and_deaths_updates(stream: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming cases product: running totals per product group, in table columns."""
-    rows = european_rows(stream).select(*CASES_KEYS, "indicator", "daily_count")
-    codes = broadcast_bounded(lookup.select("country", "country_code_2_digit"))
-    totals = (
-        rows.join(codes, on="country", how="inner")
-        .groupBy(*CASES_KEYS, "country_code_2_digit")
-        .agg(*label_sums("indicator", "daily_count", schemas.CASES_LABELS))
-    )
-    return totals.select(
-        "country",
-        "country_code_2_digit",
-        F.col("country_code").alias("country_code_3_digit"),
-        "population",
-        F.col("date").alias("reported_date"),
-        "cases_count",
-        "deaths_count",
-        "source",
-    )
+    """Streaming cases product: the batch product's plan over the stream, whose aggregation
+    Spark keeps as running totals per group."""
+    return cases_and_deaths(stream, lookup)
 
 
 def daily_hospital_updates(stream: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming daily hospital product: running totals per country, day and source."""
-    rows = stream.where(F.col("indicator").startswith(schemas.DAILY_PREFIX)).select(
-        "country", "date", "source", "indicator", "value"
-    )
-    dim = broadcast_bounded(lookup.select("country", *LOOKUP_ATTRS))
-    totals = (
-        rows.join(dim, on="country", how="inner")
-        .groupBy("country", "date", "source", *LOOKUP_ATTRS)
-        .agg(*label_sums("indicator", "value", schemas.DAILY_HOSPITAL_LABELS))
-    )
-    return totals.select(
-        "country",
-        *LOOKUP_ATTRS,
-        F.col("date").alias("reported_date"),
-        *schemas.DAILY_HOSPITAL_LABELS.values(),
-        "source",
-    )
+    """Streaming daily hospital product: the batch product's plan over the stream."""
+    return daily_hospital_admissions(stream, lookup)
 
 
 def start_table_refresh(
