@@ -74,3 +74,22 @@ def test_dashboard_roll_ups_aggregate_before_they_join(spark, data_root):
     assert _operators(totals, "Exchange") == 1
     assert _operators(weekly, "Exchange") == 1
     assert "partial_sum" in totals and "partial_sum" in weekly
+
+
+def test_both_hospital_tables_are_finished_without_rereading_the_feed(spark, data_root):
+    from epiwarehouse.operators import staged
+    from epiwarehouse.plans.hospital import (
+        daily_from_measures,
+        hospital_measures,
+        weekly_from_measures,
+    )
+
+    i = _inputs(spark, data_root)
+    weeks = week_calendar(i.dim_date())
+    with staged(hospital_measures(i.hospital_admissions(), i.country_lookup())) as measures:
+        for plan in (
+            plan_text(daily_from_measures(measures)),
+            plan_text(weekly_from_measures(measures, weeks)),
+        ):
+            assert "hospital_admissions.parquet" not in plan
+            assert _operators(plan, "Exchange") <= 2
