@@ -31,7 +31,7 @@ def row_count(df: DataFrame) -> int:
     input has new file names, so it is counted again.
     """
     key = (
-        df.sparkSession.sparkContext.applicationId,
+        df.sparkSession.conf.get("spark.app.id", ""),
         df.semanticHash(),
         tuple(sorted(df.inputFiles())),
     )

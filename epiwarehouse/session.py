@@ -4,6 +4,7 @@ Every location is derived from the session's own settings, so the same code runs
 and on a cluster whose shared storage is named in ``spark.checkpoint.dir`` and
 ``spark.sql.warehouse.dir``. Only when ``spark.checkpoint.dir`` is unset does a job pick a
 folder of its own: a fresh local one for a local session, one under the warehouse otherwise.
+Nothing here changes the session's settings.
 """
 
 from __future__ import annotations
@@ -22,27 +23,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
+_own_roots: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate results.
 
-    ``spark.checkpoint.dir`` when the session names one. Otherwise a local session (tests, a
-    laptop) gets a fresh folder on its own disk, and a cluster session a folder under the
-    warehouse folder, which its executors share; a machine-local folder would be invisible to
-    them.
+    ``spark.checkpoint.dir`` when the session names one. Otherwise the job picks a folder of its
+    own, once per application: a fresh folder on local disk for a local session (tests, a
+    laptop), and a folder under the warehouse folder, which the executors share, on a cluster,
+    where a machine-local folder would be invisible to them.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if sc.master.startswith("local"):
-            root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    if root:
+        return root
+    app = spark.conf.get("spark.app.id", "")
+    if app not in _own_roots:
+        if spark.conf.get("spark.master", "").startswith("local"):
+            _own_roots[app] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         else:
-            root = f"{warehouse_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
-        spark.conf.set(CHECKPOINT_CONF, root)
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+            _own_roots[app] = f"{warehouse_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
+    return _own_roots[app]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
