@@ -113,3 +113,10 @@ def test_snapshot_stream_keeps_the_newest_snapshot_when_an_older_one_lands(spark
     _land(landing, {"cases_deaths/2020-03-05/part-0.csv": newer})
     run()
     assert cases() == [("new", 8, None)]
+
+
+def test_refresh_needs_every_input_folder(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land(landing, {k: v for k, v in FILES.items() if not k.startswith("dim_date/")})
+    with pytest.raises(FeedsNotLandedError, match="dim_date"):
+        refresh_from_landing(spark, landing, os.path.join(scratch_dir, "raw"), "never_loaded_2")

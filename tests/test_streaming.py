@@ -165,3 +165,25 @@ def test_testing_stream_reads_csv_files_with_a_checked_header(spark, scratch_dir
     rows = {r.year_week: r for r in spark.table(table).collect()}
     assert rows["2020-W10"].testing_data_source == "lab, central"
     assert rows["2020-W11"].new_cases is None and rows["2020-W11"].tests_done == 0
+
+
+def test_csv_stream_fails_on_a_header_in_another_order(spark, scratch_dir):
+    # An invented file whose columns are shuffled.
+    lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
+    weeks = week_calendar(date_dimension(spark, D(2020, 1, 1), D(2020, 12, 31)))
+    landing = f"{scratch_dir}/landing"
+    os.makedirs(f"{landing}/2020-03-09")
+    names = schemas.TESTING.fieldNames()
+    shuffled = [names[1], names[0], *names[2:]]
+    with open(f"{landing}/2020-03-09/part.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(shuffled) + "\n")
+        f.write("XX,Alpha,2020-W10,5,100,1000,10.0,5.0,lab,2020-03-09\n")
+    query = append_weekly_testing(
+        spark, landing, lookup, weeks, f"{scratch_dir}/testing", f"{scratch_dir}/checkpoint",
+        fmt="csv",
+    )
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert query.exception() is not None
