@@ -135,3 +135,16 @@ def test_refresh_twice_changes_nothing(spark, data_root):
     second = Counter(refresh_warehouse(spark, root, db).collect())
     assert first == second
     assert Counter(spark.table(f"{db}.cases_and_deaths").collect()) == snapshot
+
+
+def test_conform_handles_names_with_dots_backticks_and_blanks(spark):
+    from pyspark.sql import types as T
+
+    target = T.StructType(
+        [T.StructField("a.b", T.LongType()), T.StructField("c`d", T.StringType()),
+         T.StructField("2019 ", T.StringType())]
+    )
+    df = spark.createDataFrame([("x", "12.5 p", "7")], ["c`d", "2019 ", "a.b"])
+    out = conform_to_schema(df, target)
+    assert out.schema == target
+    assert tuple(out.first()) == (7, "x", "12.5 p")
