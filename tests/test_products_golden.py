@@ -284,3 +284,11 @@ def test_empty_feeds_give_empty_products(spark, lookup, weeks):
     ]
     assert [df.count() for df in outputs] == [0] * len(outputs)
     assert feed_row_losses(cases, hospital, testing, lookup, weeks).count() == 0
+
+
+def test_cases_product_fails_when_a_feed_column_is_missing(spark, lookup):
+    from epiwarehouse.tables import MissingColumnsError
+
+    feed = cases_rows(spark, [("Alpha", "Europe", "deaths", 1, D(2020, 3, 1), "s1")])
+    with pytest.raises(MissingColumnsError, match="daily_count"):
+        cases_and_deaths(feed.drop("daily_count"), lookup)
