@@ -93,7 +93,7 @@ def reload_cases_by_year(spark: SparkSession, root: str, database: str = BY_YEAR
     """Reloads the cases product into a table partitioned by reporting year, twice, then
     reloads the 2021 partition alone; returns the table, holding each product row once.
 
-    Overwrites replace only the partitions present in the load.
+    The table starts empty, whatever an earlier run left in it. Overwrites replace only the partitions present in the load.
     """
     inputs = Inputs(spark, root)
     product_rows = cases_and_deaths(inputs.cases_deaths(), inputs.country_lookup()).withColumn(
@@ -110,6 +110,7 @@ def reload_cases_by_year(spark: SparkSession, root: str, database: str = BY_YEAR
         partition_by=("reported_year",),
         database=database,
     )
+    truncate_table(spark, table)
     with staged(product_rows) as product:
         reload_table(product, table)
         reload_table(product, table)

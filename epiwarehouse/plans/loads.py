@@ -34,6 +34,15 @@ def declare_warehouse_table(spark: SparkSession, table: str, database: str = WAR
     )
 
 
+def open_warehouse(spark: SparkSession, database: str = WAREHOUSE_DB) -> dict[str, str]:
+    """Open the five tables that an earlier session loaded, without loading anything.
+
+    Each table is declared over its newest completed load, so a new session can query it by name;
+    a session that already has the table is moved on to that load. Returns qualified names.
+    """
+    return {name: declare_warehouse_table(spark, name, database) for name in schemas.WAREHOUSE_TABLES}
+
+
 def load_product(product: DataFrame, table: str, database: str = WAREHOUSE_DB) -> str:
     """Declare ``table`` if absent and replace its content with ``product``, matched by name."""
     name = declare_warehouse_table(product.sparkSession, table, database)

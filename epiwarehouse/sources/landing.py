@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwarehouse.operators import broadcast_bounded
 
 
 def list_landing_area(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +59,7 @@ def feed_manifest(listing: DataFrame, expected_feeds: Sequence[str]) -> DataFram
             F.max("snapshot_date").alias("newest_snapshot_date"),
         )
     )
-    joined = broadcast_bounded(expected).join(landed, on="feed", how="left")
+    joined = expected.join(landed, on="feed", how="left")
     file_count = F.coalesce(F.col("file_count"), F.lit(0)).cast("bigint")
     return joined.select(
         "feed",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwarehouse.session import run_concurrently
+from epiwarehouse.sources.loads import current_load, write_load
 
 
 def raw_copy_path(root: str, feed: str) -> str:
@@ -18,16 +19,16 @@ def stage_raw_copy(df: DataFrame, root: str, feed: str) -> str:
     """Replace the raw copy of ``feed`` under ``root`` with every row of ``df``, values and
     column names unchanged; return the copy's path.
 
-    The overwrite commits through Spark's output committer, so a failed or retried run never
-    leaves a half-replaced copy visible to readers of the finished folder.
+    The new copy is written beside the old one and takes its place when it is complete, so a run
+    that fails leaves the old copy readable.
     """
-    path = raw_copy_path(root, feed)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    return write_load(df, raw_copy_path(root, feed))
 
 
 def read_raw_copy(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    return spark.read.parquet(raw_copy_path(root, feed))
+    """The newest complete raw copy of ``feed``."""
+    path = raw_copy_path(root, feed)
+    return spark.read.parquet(current_load(spark, path) or path)
 
 
 def raw_zone_load(spark: SparkSession, inputs: Mapping[str, DataFrame], root: str) -> DataFrame:

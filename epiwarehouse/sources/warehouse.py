@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epiwarehouse.sources.loads import base_of, current_load, write_load
 from epiwarehouse.tables import MissingColumnsError
 
 
@@ -48,8 +49,10 @@ def declare_table(
 ) -> str:
     """Declare a typed Parquet table if it does not exist yet; return its qualified name.
 
-    With a ``location`` the table is external: its files outlive the declaration and a later
-    declaration at the same place finds them again. Without one the catalog owns the files.
+    With a ``location`` the table is external: its files outlive the declaration, and a later
+    declaration at the same place, in this or another session, finds them again: the newest
+    completed load, or all partitions of a partitioned table. Without one the catalog owns the
+    files.
     Partitioned tables replace only the partitions present in an overwrite (dynamic partition
     overwrite, set as a table option so it holds whatever the session's setting).
     An existing table keeps its declaration.
@@ -62,11 +65,31 @@ def declare_table(
         ddl.append(f"PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})")
         ddl.append("OPTIONS ('partitionOverwriteMode' = 'dynamic')")
     if location:
-        ddl.append(f"LOCATION {quote_text(location)}")
+        newest = None if partition_by else current_load(spark, location)
+        ddl.append(f"LOCATION {quote_text(newest or location)}")
     spark.sql(" ".join(ddl))
+    if location and partition_by:
+        # Partitions can only be looked for in a folder that exists.
+        none = spark.createDataFrame([], schema)
+        none.write.mode("append").partitionBy(*partition_by).parquet(location)
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    elif location and newest and newest != _storage(spark, name)[0]:
+        _switch(spark, name, newest)
     return name
 
 
+def _storage(spark: SparkSession, table: str) -> tuple[str, bool, bool]:
+    """A table's folder, whether it is external and whether it is partitioned."""
+    rows = spark.sql(f"DESCRIBE EXTENDED {table}").collect()
+    about = {r["col_name"]: r["data_type"] for r in rows}
+    return about["Location"], about["Type"] == "EXTERNAL", "# Partition Information" in about
+
+
+def _switch(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {quote_text(folder)}")
+    spark.catalog.refreshTable(table)
+
+
 def create_external_table(
     spark: SparkSession,
     table: str,
@@ -118,18 +141,33 @@ def reload_table(df: DataFrame, table: str) -> None:
     present in ``df``.
 
     Loading the same rows twice leaves one copy, so a rerun or a retry after a failure
-    cannot duplicate rows.
+    cannot duplicate rows. An external table without partitions is switched to the new rows once
+    all are written (see ``sources.loads``): until then, and when the load fails, it keeps the old
+    ones.
     """
-    conform_to_table(df, table).write.insertInto(table, overwrite=True)
+    spark, rows = df.sparkSession, conform_to_table(df, table)
+    location, external, partitioned = _storage(spark, table)
+    if external and not partitioned:
+        _switch(spark, table, write_load(rows, base_of(location)))
+    else:
+        rows.write.insertInto(table, overwrite=True)
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Remove every row of ``table``, keeping its declaration.
 
-    An overwrite with no rows, which works for external tables too (``TRUNCATE`` does not).
+    A reload with no rows, which works for external tables too (``TRUNCATE`` does not). A
+    partitioned table loses all its partitions.
     """
     empty = spark.createDataFrame([], spark.table(table).schema)
-    empty.write.insertInto(table, overwrite=True)
+    location, _, partitioned = _storage(spark, table)
+    if not partitioned:
+        reload_table(empty, table)
+        return
+    columns = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    writer = empty.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*columns).parquet(location)
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def table_row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

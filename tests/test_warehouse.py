@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
+from epiwarehouse.plans.loads import load_product, open_warehouse
 from epiwarehouse.plans.refresh import FeedsNotLandedError, check_fetched_feeds
 from epiwarehouse.session import external_location
+from epiwarehouse.sources.raw_zone import read_raw_copy, stage_raw_copy
 from epiwarehouse.sources.warehouse import (
     conform_to_schema,
     create_external_table,
@@ -19,6 +21,7 @@ from epiwarehouse.sources.warehouse import (
     declare_table,
     reload_table,
     table_append,
+    truncate_table,
     warehouse_query,
 )
 from epiwarehouse.tables import MissingColumnsError
@@ -148,3 +151,63 @@ def test_conform_handles_names_with_dots_backticks_and_blanks(spark):
     out = conform_to_schema(df, target)
     assert out.schema == target
     assert tuple(out.first()) == (7, "x", "12.5 p")
+
+
+def broken(product):
+    """The product with a row that cannot be written."""
+    fails = F.when(F.col("population") > 0, F.raise_error(F.lit("made to fail"))).cast("string")
+    return product.withColumn("source", F.coalesce(fails, F.lit("x")))
+
+
+def test_a_failed_load_leaves_the_previous_rows(spark, product, scratch_dir):
+    db = _db()
+    table = declare_table(
+        spark, "cases", schemas.CASES_AND_DEATHS_TABLE, external_location(spark, db, "cases"), database=db
+    )
+    reload_table(product, table)
+    with pytest.raises(Exception, match="made to fail"):
+        reload_table(broken(product), table)
+    assert Counter(spark.table(table).collect()) == Counter(product.collect())
+    stage_raw_copy(product, scratch_dir, "cases")
+    with pytest.raises(Exception, match="made to fail"):
+        stage_raw_copy(broken(product), scratch_dir, "cases")
+    assert read_raw_copy(spark, scratch_dir, "cases").count() == 3
+
+
+def test_a_reader_keeps_its_rows_while_the_table_is_reloaded(spark, product):
+    table = load_product(product, "cases_and_deaths", _db())
+    reader = spark.table(table)
+    reload_table(product.limit(1), table)
+    assert Counter(reader.collect()) == Counter(product.collect())
+    assert spark.table(table).count() == 1
+
+
+def test_a_session_that_loaded_nothing_opens_the_newest_load(spark, product):
+    db = _db()
+    table = load_product(product.limit(1), "cases_and_deaths", db)
+    reload_table(product, table)
+    # A new session knows no table; dropping the declaration leaves the catalog as it finds it.
+    spark.sql(f"DROP TABLE {table}")
+    opened = open_warehouse(spark, db)
+    assert set(opened) == set(schemas.WAREHOUSE_TABLES)
+    assert Counter(spark.table(opened["cases_and_deaths"]).collect()) == Counter(product.collect())
+
+
+def test_partitions_outlive_the_declaration_and_truncate_empties_them(spark, product):
+    db = _db()
+    rows = product.withColumn("reported_year", F.year("reported_date"))
+
+    def declare():
+        return declare_table(
+            spark, "by_year", rows.schema, external_location(spark, db, "by_year"),
+            partition_by=("reported_year",), database=db,
+        )
+
+    table = declare()
+    reload_table(rows, table)
+    spark.sql(f"DROP TABLE {table}")
+    assert spark.table(declare()).count() == 3
+    truncate_table(spark, table)
+    assert spark.table(table).count() == 0
+    reload_table(rows.limit(1), table)
+    assert spark.table(table).count() == 1
