@@ -37,9 +37,13 @@ def counted_rows(feed: DataFrame, lateness_days: int) -> DataFrame:
 def late_cutoff_stream(
     stream: DataFrame, lateness_days: int = 14, disorder_days: int = 0
 ) -> DataFrame:
-    """Streaming (country, date, event_time) sums, each emitted once its day has closed."""
+    """Streaming (country, date, event_time) sums, each emitted once its day has closed.
+
+    Spark takes a row exactly at the watermark for late, so the delay is one day more than the
+    lateness: the rows of one snapshot may then arrive over any number of triggers.
+    """
     rows = counted_rows(stream, lateness_days).withWatermark(
-        "event_time", f"{lateness_days + disorder_days} days"
+        "event_time", f"{lateness_days + disorder_days + 1} days"
     )
     return rows.groupBy("country", "date", "event_time").agg(
         *label_sums("indicator", "daily_count", COUNTED_LABELS)

@@ -187,3 +187,19 @@ def test_csv_stream_fails_on_a_header_in_another_order(spark, scratch_dir):
     except Exception:
         pass
     assert query.exception() is not None
+
+
+def test_one_snapshot_spread_over_triggers_counts_whole(spark, scratch_dir):
+    # Invented rows: one snapshot day in four files, each with a case two weeks old.
+    landing = f"{scratch_dir}/landing"
+    for i in range(4):
+        rows = [("Alpha", "confirmed cases", 5, D(2020, 3, 1), D(2020, 3, 15)),
+                ("Alpha", "confirmed cases", 1, D(2020, 3, 15), D(2020, 3, 15))]
+        _land(_cases(spark, rows), f"{landing}/{i}")
+    later = [("Alpha", "confirmed cases", 1, D(2020, 5, d), D(2020, 5, d)) for d in (1, 2)]
+    for i, row in enumerate(later, start=4):
+        _land(_cases(spark, [row]), f"{landing}/{i}")
+    closed, checkpoint = f"{scratch_dir}/closed", f"{scratch_dir}/checkpoint"
+    _run(run_late_cutoff_counts(spark, landing, closed, checkpoint, max_files_per_trigger=1))
+    counts = {r.date: r.cases for r in late_cutoff_counts(spark.read.parquet(closed)).collect()}
+    assert counts[D(2020, 3, 1)] == 20
