@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-JOB_MODULES = ("products", "feeds", "crosstab", "columns", "reports", "warehouse")
+JOB_MODULES = ("products", "feeds", "crosstab", "columns", "reports", "measures", "warehouse")
 
 
 def available_jobs() -> dict[str, object]:

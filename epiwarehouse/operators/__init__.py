@@ -2,8 +2,6 @@
 
 from epiwarehouse.operators.bounds import partition_bounds
 from epiwarehouse.operators.joins import (
-    BROADCAST_MAX_ROWS,
-    broadcast_bounded,
     join_aggregate_back,
     join_lookup_by_code,
     join_lookup_by_name,
@@ -21,8 +19,6 @@ from epiwarehouse.operators.sorting import (
 )
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
-    "broadcast_bounded",
     "join_aggregate_back",
     "join_lookup_by_code",
     "join_lookup_by_name",

@@ -1,9 +1,9 @@
 """Dimension joins and the aggregate-back join.
 
 All joins here are inner equi-joins on one key: unmatched and NULL keys vanish, as in the
-warehouse products. A dimension is broadcast only after its row count has been checked
-against a bound; above the bound the join is left to Spark's planner (sort-merge, with
-adaptive execution splitting skewed partitions).
+warehouse products. Spark picks the join by the size in bytes that it knows from file statistics:
+a dimension below ``spark.sql.autoBroadcastJoinThreshold`` goes to every task, a larger one is
+joined by a shuffle, in which adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,40 +16,6 @@ from pyspark.sql import functions as F
 
 from epiwarehouse.session import scratch_path
 
-# Largest relation that is shipped whole to every task. A country lookup or a calendar is
-# far below it; a relation that grows with the feeds is checked before each use.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-_row_counts: dict[tuple, int] = {}
-
-
-def row_count(df: DataFrame) -> int:
-    """``df.count()``, remembered for the session while the plan and its input files stay the same.
-
-    A dimension such as the country lookup is checked by many jobs of one session; a rewritten
-    input has new file names, so it is counted again.
-    """
-    key = (
-        df.sparkSession.conf.get("spark.app.id", ""),
-        df.semanticHash(),
-        tuple(sorted(df.inputFiles())),
-    )
-    if key not in _row_counts:
-        _row_counts[key] = df.count()
-    return _row_counts[key]
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The count is cheap for stored dimensions (Parquet footers) and for small aggregates; pass
-    materialized relations, not long lineages, so that it does not recompute work. Above the
-    bound the join is left to the planner, which falls back to a shuffled join.
-    """
-    return F.broadcast(df) if row_count(df) <= max_rows else df
-
-
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the session's checkpoint folder and read it back.
 
@@ -88,7 +54,7 @@ def join_lookup_by_name(
 
     Lookup keys are unique, so each kept fact row appears once and repeats stay repeated.
     """
-    dim = broadcast_bounded(lookup.select(key, *attrs))
+    dim = lookup.select(key, *attrs)
     return fact.join(dim, on=key, how="inner")
 
 
@@ -96,7 +62,7 @@ def join_lookup_by_code(
     fact: DataFrame, lookup: DataFrame, left_key: str, right_key: str, attrs: Sequence[str]
 ) -> DataFrame:
     """Joins on differently named keys, keeping the fact's key and the named lookup columns."""
-    dim = broadcast_bounded(lookup.select(F.col(right_key).alias("_dim_key"), *attrs))
+    dim = lookup.select(F.col(right_key).alias("_dim_key"), *attrs)
     return fact.join(dim, fact[left_key] == dim["_dim_key"], "inner").drop("_dim_key")
 
 
@@ -112,7 +78,7 @@ def join_week_calendar(
     ``weeks`` holds one row per label (see ``plans.calendar.week_calendar``), so the join is
     many-to-one and copies no fact row; malformed or unknown labels vanish.
     """
-    dim = broadcast_bounded(
+    dim = (
         weeks.select(
             F.col("year_week").alias("_week_label"),
             F.col("week_start_date").alias(start_name),
@@ -126,8 +92,8 @@ def join_aggregate_back(df: DataFrame, key: str, *aggs: Column) -> DataFrame:
     """Puts a per-``key`` aggregate on every row of its group; NULL keys drop, one key column out.
 
     The aggregate is computed with map-side partial aggregation, so a key holding a large share
-    of the rows costs no more than any other; it is then materialized, counted and broadcast
-    when small enough.
+    of the rows costs no more than any other; it is then materialized, so that Spark knows its
+    size when it picks the join.
     """
     per_key = materialize(df.groupBy(key).agg(*aggs))
-    return df.join(broadcast_bounded(per_key), on=key, how="inner")
+    return df.join(per_key, on=key, how="inner")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwarehouse.functions import year_week_label
-from epiwarehouse.operators import broadcast_bounded
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -57,7 +56,7 @@ def week_calendar(dim_date: DataFrame) -> DataFrame:
 def days_with_week_bounds(dim_date: DataFrame) -> DataFrame:
     """Every calendar day with its week label and that week's first and last day."""
     days = day_labels(dim_date)
-    weeks = broadcast_bounded(week_calendar(dim_date))
+    weeks = week_calendar(dim_date)
     return days.join(weeks, on="year_week", how="inner").select(
         "date", "year", "week_of_year", "year_week", "week_start_date", "week_end_date"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import broadcast_bounded, pivot_sum
+from epiwarehouse.operators import pivot_sum
 from epiwarehouse.tables import require_columns
 
 CASES_KEYS = ("country", "country_code", "population", "date", "source")
@@ -44,7 +44,7 @@ def cases_and_deaths(feed: DataFrame, lookup: DataFrame, continent: str = "Europ
     """
     require_columns(feed, list(CASES_KEYS) + ["continent", "indicator", "daily_count"], "feed")
     rows = european_rows(feed, continent).select(*CASES_KEYS, "indicator", "daily_count")
-    codes = broadcast_bounded(lookup.select("country", "country_code_2_digit"))
+    codes = lookup.select("country", "country_code_2_digit")
     matched = rows.join(codes, on="country", how="inner")
     wide = pivot_sum(
         matched,

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
 from epiwarehouse.functions import iso_week_label
-from epiwarehouse.operators import broadcast_bounded
 
 
 def _flag_known(df: DataFrame, names: DataFrame, key: str, name_col: str, flag: str) -> DataFrame:
@@ -20,7 +19,7 @@ def _flag_known(df: DataFrame, names: DataFrame, key: str, name_col: str, flag:
 
     A left join to the distinct names, so no row is copied or lost.
     """
-    known = broadcast_bounded(
+    known = (
         names.select(F.col(name_col).alias("_known_key")).distinct().withColumn(flag, F.lit(True))
     )
     joined = df.join(known, df[key] == known["_known_key"], "left").drop("_known_key")
@@ -87,12 +86,12 @@ def unmatched_country_names(feeds: dict[str, DataFrame], lookup: DataFrame) -> D
     case is ignored, the smallest by character code when several match.
     """
     names = lookup.select("country")
-    suggestions = broadcast_bounded(
+    suggestions = (
         names.groupBy(_normalized_name(F.col("country")).alias("_norm")).agg(
             F.min("country").alias("suggested_country")
         )
     )
-    known = broadcast_bounded(names)
+    known = names
     out = None
     for feed, df in feeds.items():
         counts = (
@@ -136,7 +135,7 @@ def lateness_distribution(feeds: dict[str, DataFrame]) -> DataFrame:
 
 def bad_week_label_rows(hospital: DataFrame, testing: DataFrame, weeks: DataFrame) -> DataFrame:
     """Weekly feed rows whose week label is NULL or no calendar label, every repeat kept."""
-    labels = broadcast_bounded(weeks.select("year_week"))
+    labels = weeks.select("year_week")
     h = hospital.join(labels, on="year_week", how="left_anti").select(
         F.lit("hospital_admissions").alias("feed"),
         "country",

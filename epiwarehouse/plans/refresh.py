@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiwarehouse import schemas
-from epiwarehouse.operators import staged
 from epiwarehouse.plans.calendar import week_calendar
 from epiwarehouse.plans.cases import cases_and_deaths
-from epiwarehouse.plans.hospital import (
-    daily_from_measures,
-    hospital_measures,
-    weekly_from_measures,
-)
+from epiwarehouse.plans.hospital import daily_hospital_admissions, weekly_hospital_admissions
 from epiwarehouse.plans.loads import WAREHOUSE_DB, declare_warehouse_table
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.plans.testing import weekly_testing
@@ -91,19 +86,19 @@ def warehouse_refresh(
     lookup = raw["country_lookup"]
     weeks = week_calendar(raw["dim_date"])
 
-    def hospital_tables() -> None:
-        with staged(hospital_measures(raw["hospital_admissions"], lookup), "hospital") as measures:
-            reload_table(daily_from_measures(measures), tables["daily_hospital_admissions"])
-            reload_table(
-                weekly_from_measures(measures, weeks), tables["weekly_hospital_admissions"]
-            )
-
     run_concurrently(
         [
             lambda: reload_table(
                 cases_and_deaths(raw["cases_deaths"], lookup), tables["cases_and_deaths"]
             ),
-            hospital_tables,
+            lambda: reload_table(
+                daily_hospital_admissions(raw["hospital_admissions"], lookup),
+                tables["daily_hospital_admissions"],
+            ),
+            lambda: reload_table(
+                weekly_hospital_admissions(raw["hospital_admissions"], lookup, weeks),
+                tables["weekly_hospital_admissions"],
+            ),
             lambda: reload_table(weekly_testing(raw["testing"], lookup, weeks), tables["testing"]),
             lambda: reload_table(
                 population_age_shares(raw["population_by_age"], lookup, year), tables["population"]

@@ -3,13 +3,12 @@
 Every location is derived from the session's own settings, so the same code runs on a laptop
 and on a cluster whose shared storage is named in ``spark.checkpoint.dir`` and
 ``spark.sql.warehouse.dir``. Only when ``spark.checkpoint.dir`` is unset does a job pick a
-folder of its own: a fresh local one for a local session, one under the warehouse otherwise.
+folder of its own, under the warehouse folder.
 Nothing here changes the session's settings.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -29,20 +28,15 @@ _own_roots: dict[str, str] = {}
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate results.
 
-    ``spark.checkpoint.dir`` when the session names one. Otherwise the job picks a folder of its
-    own, once per application: a fresh folder on local disk for a local session (tests, a
-    laptop), and a folder under the warehouse folder, which the executors share, on a cluster,
-    where a machine-local folder would be invisible to them.
+    ``spark.checkpoint.dir`` when the session names one. Otherwise a folder of the application's
+    own under the warehouse folder, which the executors share.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root
     app = spark.conf.get("spark.app.id", "")
     if app not in _own_roots:
-        if spark.conf.get("spark.master", "").startswith("local"):
-            _own_roots[app] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        else:
-            _own_roots[app] = f"{warehouse_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
+        _own_roots[app] = f"{warehouse_root(spark)}/_checkpoints/{uuid.uuid4().hex}"
     return _own_roots[app]
 
 

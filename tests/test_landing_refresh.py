@@ -10,6 +10,7 @@ import pytest
 
 from epiwarehouse import schemas
 from epiwarehouse.plans.refresh import FeedsNotLandedError, refresh_from_landing
+from epiwarehouse.sources.raw_zone import read_raw_copy
 
 D = dt.date
 
@@ -70,7 +71,7 @@ def test_refresh_reads_each_feed_from_its_newest_snapshot(spark, scratch_dir):
     assert (weekly.reported_week_start_date, weekly.new_ICU_occupancy_count) == (D(2020, 3, 2), 1.5)
     population = spark.table(f"{db}.population").first()
     assert str(population.age_group_0_14) == "12.50" and str(population.age_group_80_max) == "4.00"
-    raw = spark.read.parquet(os.path.join(scratch_dir, "raw", "response_measures"))
+    raw = read_raw_copy(spark, os.path.join(scratch_dir, "raw"), "response_measures")
     assert raw.columns == ["Country", "Response_measure", "date_start", "date_end"]
     assert raw.first().Response_measure == "MASKS "
     assert spark.table(f"{db}.testing").schema == schemas.TESTING_TABLE

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epiwarehouse.functions import age_band, area_after_first_comma, area_part, parse_flagged_share
 from tests.plans import plan_text
 from epiwarehouse.operators import (
-    broadcast_bounded,
+    join_lookup_by_name,
     partition_bounds,
     pivot_discover_labels,
     pivot_sum,
@@ -91,17 +91,19 @@ def test_pivot_sums_duplicates_and_keeps_nulls(spark):
     assert set(found.columns) == {"k", "a", "b", "z"}
 
 
-def test_broadcast_only_within_bound(spark):
-    big = spark.range(100_000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    with_hint = big.join(broadcast_bounded(small, 10), "k")
-    without = big.join(broadcast_bounded(small, 9), "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, scratch_dir):
+    fact = spark.range(100_000).selectExpr("cast(id % 10 as string) AS country")
+    spark.range(10).selectExpr("cast(id as string) AS country", "id AS code").write.parquet(
+        f"{scratch_dir}/lookup"
+    )
+    lookup = spark.read.parquet(f"{scratch_dir}/lookup")
+    small = plan_text(join_lookup_by_name(fact, lookup, ["code"]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        assert "BroadcastHashJoin" in plan_text(with_hint)
-        assert "BroadcastHashJoin" not in plan_text(without)
+        large = plan_text(join_lookup_by_name(fact, lookup, ["code"]))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in small and "BroadcastHashJoin" not in large
 
 
 def test_crosstab_cell_and_key_parsing(spark):

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from epiwarehouse.session import checkpoint_root, scratch_path
 
 
@@ -28,14 +26,7 @@ def test_the_sessions_checkpoint_folder_is_used_when_set():
     assert scratch_path(session, "stage").startswith("s3a://shared/checkpoints/stage-")
 
 
-def test_a_local_session_without_one_gets_its_own_local_folder():
-    session = _Session(**{"spark.master": "local[4]", "spark.app.id": "local-test-1"})
-    root = checkpoint_root(session)
-    assert os.path.isdir(root) and root.startswith("/tmp/run-")
-    assert checkpoint_root(session) == root
-
-
-def test_a_cluster_session_without_one_uses_the_shared_warehouse():
+def test_a_session_without_one_uses_the_shared_warehouse():
     session = _Session(
         **{
             "spark.master": "yarn",
