@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from epiwarehouse import schemas
 from epiwarehouse.plans.calendar import week_calendar
@@ -23,7 +21,12 @@ from epiwarehouse.sources.landing import (
     newest_snapshot_per_feed,
 )
 from epiwarehouse.sources.raw_zone import read_raw_copy, stage_raw_copy
-from epiwarehouse.sources.text_files import read_csv_declared, read_csv_strings, read_tsv
+from epiwarehouse.sources.text_files import (
+    read_csv_declared,
+    read_csv_snapshots,
+    read_csv_strings,
+    read_tsv,
+)
 from epiwarehouse.sources.warehouse import reload_table, table_row_counts
 
 # The seven inputs staged in the raw zone; the country response feed stops there.
@@ -110,17 +113,14 @@ def warehouse_refresh(
 
 # Landing folder of each raw input, where the two names differ.
 LANDING_FOLDERS = {"response_measures": "country_response"}
-# Feeds delivered without a snapshot column: the snapshot is the day of their folder.
+# Feeds whose daily folder holds only the rows that are new that day, so the feed is all its folders
+# together, as the streams read it too. The day of the folder is a row's snapshot date. Every other
+# input is delivered whole each time, so its newest folder replaces the earlier ones.
 SNAPSHOT_FEEDS = ("cases_deaths", "hospital_admissions", "testing")
 
 
-def _snapshot_read(spark: SparkSession, path: str, feed: str, day: dt.date) -> DataFrame:
+def _snapshot_read(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """One feed's files of one snapshot folder, read as the products expect them."""
-    if feed in SNAPSHOT_FEEDS:
-        schema = schemas.FEEDS[feed]
-        delivered = T.StructType([f for f in schema.fields if f.name != "snapshot_date"])
-        rows = read_csv_declared(spark, path, delivered)
-        return rows.withColumn("snapshot_date", F.lit(day).cast("date"))
     if feed in ("country_lookup", "dim_date"):
         return read_csv_declared(spark, path, schemas.FEEDS[feed])
     if feed == "population_by_age":
@@ -128,14 +128,14 @@ def _snapshot_read(spark: SparkSession, path: str, feed: str, day: dt.date) -> D
     return read_csv_strings(spark, path)
 
 
-def newest_landed_inputs(
+def landed_inputs(
     spark: SparkSession, landing_root: str, listing: DataFrame
 ) -> dict[str, DataFrame]:
-    """Each raw input read from its folder's newest snapshot holding a non-empty file.
+    """Each raw input as it has landed so far.
 
-    A snapshot folder holds a whole feed as delivered that day, so the newest one is all a
-    refresh needs; a late or replayed older snapshot changes nothing. One row per landing
-    folder (a handful) is collected to build the paths.
+    A feed of ``SNAPSHOT_FEEDS`` is read from all its folders, any other input from its newest
+    folder with a non-empty file. One row per landing folder (a handful) is collected to build the
+    paths.
     """
     newest = {
         r["feed"]: r["newest_snapshot_date"]
@@ -147,9 +147,11 @@ def newest_landed_inputs(
         folder = LANDING_FOLDERS.get(feed, feed)
         if folder not in newest:
             raise FeedsNotLandedError(f"no non-empty snapshot of {folder} under {landing_root}")
-        day = newest[folder]
-        path = f"{landing_root.rstrip('/')}/{folder}/{day.isoformat()}"
-        inputs[feed] = _snapshot_read(spark, path, feed, day)
+        path = f"{landing_root.rstrip('/')}/{folder}"
+        if feed in SNAPSHOT_FEEDS:
+            inputs[feed] = read_csv_snapshots(spark, path, schemas.FEEDS[feed])
+        else:
+            inputs[feed] = _snapshot_read(spark, f"{path}/{newest[folder].isoformat()}", feed)
     return inputs
 
 
@@ -163,10 +165,10 @@ def refresh_from_landing(
     """The daily run over a landing area of delivered text files; rows per loaded table.
 
     The landing area is listed with a distributed file scan, every expected feed is checked,
-    each input is read from its newest non-empty snapshot folder with its declared schema, and
-    the warehouse is refreshed from those inputs as in ``warehouse_refresh``.
+    each input is read as ``landed_inputs`` says, and the warehouse is refreshed from those inputs
+    as in ``warehouse_refresh``.
     """
     listing = list_landing_area(spark, landing_root)
     check_fetched_feeds(listing)
-    inputs = newest_landed_inputs(spark, landing_root, listing)
+    inputs = landed_inputs(spark, landing_root, listing)
     return warehouse_refresh(spark, inputs, listing, raw_root, database, year)

@@ -1,9 +1,8 @@
 """Refreshing the warehouse whenever a new snapshot lands.
 
-Each snapshot folder holds a whole feed as delivered that day. The stream only watches which
-files arrive (their contents are never read by it); each trigger that sees new files runs the
-daily refresh, which rebuilds every table from each feed's newest non-empty snapshot. A
-replayed trigger or a late, older snapshot therefore changes nothing, no pivot group is ever
+The stream only watches which files arrive (their contents are never read by it); each trigger
+that sees new files runs the daily refresh, which rebuilds every table from all that has landed. A
+replayed trigger therefore changes nothing, a late snapshot adds its rows, no pivot group is ever
 split across triggers, and no state or watermark is needed beyond the list of files seen.
 """
 

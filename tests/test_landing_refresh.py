@@ -11,6 +11,7 @@ import pytest
 from epiwarehouse import schemas
 from epiwarehouse.plans.refresh import FeedsNotLandedError, refresh_from_landing
 from epiwarehouse.sources.raw_zone import read_raw_copy
+from epiwarehouse.sources.text_files import read_csv_snapshots
 
 D = dt.date
 
@@ -49,7 +50,7 @@ def _land(root: str, files: dict[str, str]) -> None:
             f.write(text)
 
 
-def test_refresh_reads_each_feed_from_its_newest_snapshot(spark, scratch_dir):
+def test_refresh_adds_up_the_daily_rows_of_each_feed(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     _land(landing, FILES)
     db = f"l_{uuid.uuid4().hex[:8]}"
@@ -58,13 +59,15 @@ def test_refresh_reads_each_feed_from_its_newest_snapshot(spark, scratch_dir):
         for r in refresh_from_landing(spark, landing, os.path.join(scratch_dir, "raw"), db).collect()
     }
     assert counts == {
-        "cases_and_deaths": 2,
+        "cases_and_deaths": 3,
         "daily_hospital_admissions": 1,
         "weekly_hospital_admissions": 1,
         "testing": 1,
         "population": 1,
     }
-    cases = {r.country: r for r in spark.table(f"{db}.cases_and_deaths").collect()}
+    rows = spark.table(f"{db}.cases_and_deaths").collect()
+    assert [r.deaths_count for r in rows if r.source == "old"] == [99]
+    cases = {r.country: r for r in rows if r.source != "old"}
     assert (cases["Alpha"].cases_count, cases["Alpha"].deaths_count) == (3, None)
     assert cases["Isles, The"].deaths_count == 1
     weekly = spark.table(f"{db}.weekly_hospital_admissions").first()
@@ -85,7 +88,7 @@ def test_refresh_stops_before_loading_when_a_fetched_feed_is_missing(spark, scra
     assert not spark.catalog.databaseExists("never_loaded")
 
 
-def test_snapshot_stream_keeps_the_newest_snapshot_when_an_older_one_lands(spark, scratch_dir):
+def test_snapshot_stream_adds_rows_that_land_late(spark, scratch_dir):
     from epiwarehouse.streaming.snapshots import start_snapshot_refresh
 
     landing = os.path.join(scratch_dir, "landing")
@@ -109,11 +112,12 @@ def test_snapshot_stream_keeps_the_newest_snapshot_when_an_older_one_lands(spark
     assert cases() == sorted([("lab", 3, None), ("lab", None, 1)], key=repr)
     _land(landing, {"cases_deaths/2020-03-01/part-0.csv": FILES["cases_deaths/2020-03-01/part-0.csv"]})
     run()
-    assert cases() == sorted([("lab", 3, None), ("lab", None, 1)], key=repr)
+    late = [("lab", 3, None), ("lab", None, 1), ("old", None, 99)]
+    assert cases() == sorted(late, key=repr)
     newer = CASES_HEADER + "\nAlpha,AAA,Europe,1000,confirmed cases,8,2020-03-04,,new\n"
     _land(landing, {"cases_deaths/2020-03-05/part-0.csv": newer})
     run()
-    assert cases() == [("new", 8, None)]
+    assert cases() == sorted([*late, ("new", 8, None)], key=repr)
 
 
 def test_refresh_needs_every_input_folder(spark, scratch_dir):
@@ -121,3 +125,13 @@ def test_refresh_needs_every_input_folder(spark, scratch_dir):
     _land(landing, {k: v for k, v in FILES.items() if not k.startswith("dim_date/")})
     with pytest.raises(FeedsNotLandedError, match="dim_date"):
         refresh_from_landing(spark, landing, os.path.join(scratch_dir, "raw"), "never_loaded_2")
+
+
+def test_daily_rows_take_their_folders_day_and_headers_must_agree(spark, scratch_dir):
+    _land(scratch_dir, {k: v for k, v in FILES.items() if k.startswith("cases_deaths/")})
+    rows = read_csv_snapshots(spark, f"{scratch_dir}/cases_deaths", schemas.CASES_DEATHS)
+    assert sorted(r.snapshot_date for r in rows.collect()) == [D(2020, 3, 1)] + [D(2020, 3, 2)] * 3
+    swapped = CASES_HEADER.replace("country,country_code", "country_code,country")
+    _land(scratch_dir, {"cases_deaths/2020-03-04/part-0.csv": swapped + "\nBBB,Beta,Europe,1,deaths,1,2020-03-04,,x\n"})
+    with pytest.raises(Exception, match="(?i)header"):
+        read_csv_snapshots(spark, f"{scratch_dir}/cases_deaths", schemas.CASES_DEATHS).collect()
