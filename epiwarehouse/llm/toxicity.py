@@ -1,4 +1,4 @@
-"""Toxicity scores from a sparse linear model over hashed word n-grams and skip-grams.
+"""Toxicity scores from a sparse linear model over hashed words, word stems, pairs and skip-grams.
 
 The model is a logistic regression learnt online with FTRL-proximal: each coordinate has its own
 learning rate, and the L1 term keeps every weight at exactly zero that has not earned its place.
@@ -24,7 +24,11 @@ LETTERS = byte_set(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(12
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+# Lengths in bytes of the word beginnings that stand for all inflected forms of a word.
+STEMS = (4, 5, 6, 7, 8)
+
 _SKIP = np.uint64(0xA24BAED4963EE407)
+_STEM = np.uint64(0xD1B54A32D192ED03)
 
 
 @dataclass(frozen=True)
@@ -50,24 +54,31 @@ class FtrlSettings:
 def features(block: Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of a block and the text each belongs to, repeats included.
 
-    A text's features are its words (lower case, letters only), which fill the lower half of the
-    feature space, and its pairs of neighbouring words and of words with one between them, which
-    share the upper half.
+    A text's features are its words (lower case, letters only) and the beginnings of its longer
+    words, which fill the lower half of the feature space, and its pairs of neighbouring words and
+    of words with one between them, which share the upper half. Beginnings let a form of a word
+    that no labelled text holds share the weight of those that some do.
     """
     data = LOWER[block.data]
     starts, ends = runs(LETTERS[data], block.bounds)
     _, owner = owners(starts, block.bounds)
     words = run_hashes(data, starts, ends)
+    long = [np.flatnonzero(ends - starts > size) for size in STEMS]
+    cuts = np.repeat(STEMS, [len(at) for at in long])
+    long = np.concatenate(long)
+    stems = joined(run_hashes(data, starts[long], starts[long] + cuts), _STEM)
     pair, skip = owner[:-1] == owner[1:], owner[:-2] == owner[2:]
     hashes = [
-        words,
+        np.concatenate([words, stems]),
         joined(words[:-1], words[1:])[pair],
         joined(words[:-2] ^ _SKIP, words[2:])[skip],
     ]
     index = [(h >> np.uint64(65 - bits)).astype(np.int64) for h in hashes]
     index[1] += 1 << (bits - 1)
     index[2] += 1 << (bits - 1)
-    return np.concatenate(index), np.concatenate([owner, owner[:-1][pair], owner[:-2][skip]])
+    return np.concatenate(index), np.concatenate(
+        [owner, owner[long], owner[:-1][pair], owner[:-2][skip]]
+    )
 
 
 def _feature_lists(bits: int):

@@ -98,6 +98,22 @@ def test_toxicity_on_held_out_texts(spark, make_docs, corpus):
     assert len(model.index) < 5000
 
 
+def test_unseen_forms_of_a_toxic_word_are_caught(spark, make_docs):
+    # Invented insults: one stem with endings, of which the held-out texts have some of their own.
+    rng = random.Random(5)
+    rows, labels = [], []
+    for i in range(900):
+        words = prose(rng, 60).split(" ")
+        if i % 3 == 0:
+            words[rng.randrange(60)] = "knavish" + ("xyzv"[i % 4] if i < 600 else "kjqw"[i % 4])
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(i % 3 == 0), 1))
+    docs = make_docs(rows)
+    model = fit_toxicity(docs, labelled(spark, labels), lambda i: i < 600)
+    scored = docs.where("doc_id >= 600").select("doc_id", model.score(F.col("text")).alias("p"))
+    assert all((r.p >= 0.5) == (r.doc_id % 3 == 0) for r in scored.collect())
+
+
 def test_quality_on_held_out_texts(spark, make_docs, corpus):
     rows, labels = corpus
     docs = make_docs(rows)
