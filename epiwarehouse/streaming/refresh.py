@@ -1,17 +1,17 @@
 """Keeping aggregated warehouse tables current as feed files land.
 
-The stream aggregates to the product's grain; Spark keeps running totals per group in its
-state store, checkpointed with the query's progress. Each trigger emits the groups it changed
-(update mode) and ``PartitionMerge`` writes their new totals into the table, so rows landing
-months after their day update that day's row, corrections lower it, and a restart resumes from
-the checkpoint without loss or double counting. No watermark is set: a late row may arrive at
-any time, so no group's state is ever dropped.
+Every trigger adds the sums of its new rows to the deltas kept with the query's checkpoint, and the
+months it touched are replaced in the table (see ``streaming.deltas``). Rows landing months after
+their day therefore update that day's row, corrections lower it, and a restart resumes from the
+checkpoint without loss or double counting. A late row may arrive at any time; since the query
+holds no state, that costs no memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,7 +19,7 @@ from epiwarehouse import schemas
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.hospital import daily_hospital_admissions
 from epiwarehouse.sources.warehouse import declare_table
-from epiwarehouse.streaming.merge import PartitionMerge
+from epiwarehouse.streaming.deltas import DeltaRefresh
 from epiwarehouse.streaming.sources import read_feed_stream
 
 # Partition column of stream-maintained tables: the first day of the reported month, so a
@@ -27,10 +27,6 @@ from epiwarehouse.streaming.sources import read_feed_stream
 MONTH_COLUMN = "reported_month"
 
 
-def _month_of(col: str):
-    return F.trunc(col, "month")
-
-
 def _schema_with_month(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(MONTH_COLUMN, schemas.DATE)])
 
@@ -49,35 +45,26 @@ def declare_stream_table(
     )
 
 
-def cases_and_deaths_updates(stream: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming cases product: the batch product's plan over the stream, whose aggregation
-    Spark keeps as running totals per group."""
-    return cases_and_deaths(stream, lookup)
-
-
-def daily_hospital_updates(stream: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Streaming daily hospital product: the batch product's plan over the stream."""
-    return daily_hospital_admissions(stream, lookup)
-
-
 def start_table_refresh(
-    updates: DataFrame,
+    stream: DataFrame,
+    product: Callable[[DataFrame], DataFrame],
     table: str,
-    keys: list[str],
+    keys: Sequence[str],
+    measures: Sequence[str],
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the query merging ``updates`` into the month-partitioned ``table``.
+    """Start the query that keeps the month-partitioned ``table`` equal to ``product`` over all
+    rows of ``stream``.
 
     ``available_now`` processes what has landed and stops; otherwise the query triggers every
     ``processing_time``.
     """
-    writer = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(PartitionMerge(table, keys, MONTH_COLUMN, _month_of("reported_date")))
+    refresh = DeltaRefresh(
+        product, table, keys, measures, "reported_date", MONTH_COLUMN, f"{checkpoint}/deltas"
     )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )
@@ -86,6 +73,8 @@ def start_table_refresh(
 
 CASES_TABLE_KEYS = ["country", "country_code_3_digit", "population", "reported_date", "source"]
 DAILY_HOSPITAL_KEYS = ["country", "reported_date", "source"]
+CASES_MEASURES = list(schemas.CASES_LABELS.values())
+DAILY_HOSPITAL_MEASURES = list(schemas.DAILY_HOSPITAL_LABELS.values())
 
 
 def refresh_cases_and_deaths(
@@ -101,8 +90,10 @@ def refresh_cases_and_deaths(
     """Keep the month-partitioned ``table`` equal to the cases product over every landed
     notification file under ``landing`` (Parquet, or CSV with a header for ``fmt="csv"``)."""
     stream = read_feed_stream(spark, landing, schemas.CASES_DEATHS, fmt, max_files_per_trigger)
-    updates = cases_and_deaths_updates(stream, lookup)
-    return start_table_refresh(updates, table, CASES_TABLE_KEYS, checkpoint, available_now)
+    return start_table_refresh(
+        stream, lambda rows: cases_and_deaths(rows, lookup), table, CASES_TABLE_KEYS,
+        CASES_MEASURES, checkpoint, available_now,
+    )
 
 
 def refresh_daily_hospital_admissions(
@@ -120,5 +111,7 @@ def refresh_daily_hospital_admissions(
     stream = read_feed_stream(
         spark, landing, schemas.HOSPITAL_ADMISSIONS, fmt, max_files_per_trigger
     )
-    updates = daily_hospital_updates(stream, lookup)
-    return start_table_refresh(updates, table, DAILY_HOSPITAL_KEYS, checkpoint, available_now)
+    return start_table_refresh(
+        stream, lambda rows: daily_hospital_admissions(rows, lookup), table, DAILY_HOSPITAL_KEYS,
+        DAILY_HOSPITAL_MEASURES, checkpoint, available_now,
+    )

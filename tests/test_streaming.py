@@ -8,12 +8,15 @@ import time
 import uuid
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
 from epiwarehouse.plans.calendar import date_dimension, week_calendar
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.sources.warehouse import declare_table
+from epiwarehouse.streaming import deltas
 from epiwarehouse.streaming.appends import append_weekly_testing
 from epiwarehouse.streaming.landing import track_arrivals
 from epiwarehouse.streaming.late_cutoff import (
@@ -81,6 +84,39 @@ def test_refresh_resumes_and_late_rows_update_their_day(spark, scratch_dir):
     }
 
 
+def test_a_trigger_that_runs_again_changes_nothing(spark, scratch_dir, monkeypatch):
+    # Invented rows; the second trigger fails once after its sums are filed, before the table has them.
+    lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
+    waves = [
+        [("Alpha", "confirmed cases", 5, D(2020, 3, 1), D(2020, 3, 2)),
+         ("Alpha", "confirmed cases", 4, None, D(2020, 3, 2))],
+        [("Alpha", "confirmed cases", 2, D(2020, 3, 1), D(2020, 4, 2)),
+         ("Alpha", "deaths", 1, D(2020, 4, 1), D(2020, 4, 2)),
+         ("Alpha", "deaths", 3, None, D(2020, 4, 2))],
+    ]
+    table = declare_stream_table(
+        spark, "cases_and_deaths", schemas.CASES_AND_DEATHS_TABLE, f"{scratch_dir}/table",
+        f"s_{uuid.uuid4().hex[:8]}",
+    )
+    landing, checkpoint = f"{scratch_dir}/landing", f"{scratch_dir}/checkpoint"
+
+    def fail(*_):
+        raise OSError("no space")
+
+    _land(_cases(spark, waves[0]), f"{landing}/w0")
+    _run(refresh_cases_and_deaths(spark, landing, lookup, table, checkpoint))
+    _land(_cases(spark, waves[1]), f"{landing}/w1")
+    with monkeypatch.context() as broken:
+        broken.setattr(deltas, "reload_table", fail)
+        with pytest.raises(StreamingQueryException):
+            refresh_cases_and_deaths(spark, landing, lookup, table, checkpoint).awaitTermination()
+    query = _run(refresh_cases_and_deaths(spark, landing, lookup, table, checkpoint))
+    assert not any(p["stateOperators"] for p in query.recentProgress)
+    got = spark.table(table).select(*schemas.CASES_AND_DEATHS_TABLE.fieldNames()).collect()
+    expected = cases_and_deaths(_cases(spark, waves[0] + waves[1]), lookup).collect()
+    assert Counter(got) == Counter(expected) and len(got) == 3
+
+
 def test_testing_rows_are_appended_once_across_restarts(spark, scratch_dir):
     # Invented testing rows, one repeated.
     lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
