@@ -13,6 +13,7 @@ from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.hospital import daily_hospital_admissions, weekly_hospital_admissions
 from epiwarehouse.plans.loads import WAREHOUSE_DB, declare_warehouse_table
 from epiwarehouse.plans.population import population_age_shares
+from epiwarehouse.plans.rejects import set_rejects_aside, split_unreadable
 from epiwarehouse.plans.testing import weekly_testing
 from epiwarehouse.session import run_concurrently
 from epiwarehouse.sources.landing import (
@@ -129,13 +130,14 @@ def _snapshot_read(spark: SparkSession, path: str, feed: str) -> DataFrame:
 
 
 def landed_inputs(
-    spark: SparkSession, landing_root: str, listing: DataFrame
+    spark: SparkSession, landing_root: str, listing: DataFrame, database: str = WAREHOUSE_DB
 ) -> dict[str, DataFrame]:
     """Each raw input as it has landed so far.
 
     A feed of ``SNAPSHOT_FEEDS`` is read from all its folders, any other input from its newest
     folder with a non-empty file. One row per landing folder (a handful) is collected to build the
-    paths.
+    paths. Rows of those feeds with an unreadable cell go to the side table ``<feed>_rejected`` as
+    delivered, so one bad cell does not stop the run.
     """
     newest = {
         r["feed"]: r["newest_snapshot_date"]
@@ -149,7 +151,10 @@ def landed_inputs(
             raise FeedsNotLandedError(f"no non-empty snapshot of {folder} under {landing_root}")
         path = f"{landing_root.rstrip('/')}/{folder}"
         if feed in SNAPSHOT_FEEDS:
-            inputs[feed] = read_csv_snapshots(spark, path, schemas.FEEDS[feed])
+            schema = schemas.FEEDS[feed]
+            delivered = read_csv_snapshots(spark, path, schema)
+            inputs[feed], rejected = split_unreadable(delivered, schema)
+            set_rejects_aside(rejected, feed, database)
         else:
             inputs[feed] = _snapshot_read(spark, f"{path}/{newest[folder].isoformat()}", feed)
     return inputs
@@ -170,5 +175,5 @@ def refresh_from_landing(
     """
     listing = list_landing_area(spark, landing_root)
     check_fetched_feeds(listing)
-    inputs = landed_inputs(spark, landing_root, listing)
+    inputs = landed_inputs(spark, landing_root, listing, database)
     return warehouse_refresh(spark, inputs, listing, raw_root, database, year)

@@ -22,6 +22,7 @@ FILES = {
     "cases_deaths/2020-03-02/part-0.csv": CASES_HEADER
     + "\nAlpha,AAA,Europe,1000,confirmed cases,5,2020-03-01,0.5,lab"
     + "\nAlpha,AAA,Europe,1000,confirmed cases,-2,2020-03-01,0.5,lab"
+    + "\nAlpha,AAA,Europe,1000,deaths,many,2020-03-02,,lab"  # deliberately unreadable
     + '\n"Isles, The",IST,Europe,812,deaths,1,2020-03-02,,lab\n',
     "cases_deaths/2020-03-03/part-0.csv": "",
     "hospital_admissions/2020-03-09/part-0.csv": "country,indicator,date,year_week,value,source,url"
@@ -70,6 +71,9 @@ def test_refresh_adds_up_the_daily_rows_of_each_feed(spark, scratch_dir):
     cases = {r.country: r for r in rows if r.source != "old"}
     assert (cases["Alpha"].cases_count, cases["Alpha"].deaths_count) == (3, None)
     assert cases["Isles, The"].deaths_count == 1
+    rejected = spark.table(f"{db}.cases_deaths_rejected").collect()
+    assert [(r.country, r.daily_count, r.snapshot_date) for r in rejected] == [("Alpha", "many", "2020-03-02")]
+    assert spark.table(f"{db}.testing_rejected").count() == 0
     weekly = spark.table(f"{db}.weekly_hospital_admissions").first()
     assert (weekly.reported_week_start_date, weekly.new_ICU_occupancy_count) == (D(2020, 3, 2), 1.5)
     population = spark.table(f"{db}.population").first()
@@ -130,7 +134,7 @@ def test_refresh_needs_every_input_folder(spark, scratch_dir):
 def test_daily_rows_take_their_folders_day_and_headers_must_agree(spark, scratch_dir):
     _land(scratch_dir, {k: v for k, v in FILES.items() if k.startswith("cases_deaths/")})
     rows = read_csv_snapshots(spark, f"{scratch_dir}/cases_deaths", schemas.CASES_DEATHS)
-    assert sorted(r.snapshot_date for r in rows.collect()) == [D(2020, 3, 1)] + [D(2020, 3, 2)] * 3
+    assert sorted(r.snapshot_date for r in rows.collect()) == ["2020-03-01"] + ["2020-03-02"] * 4
     swapped = CASES_HEADER.replace("country,country_code", "country_code,country")
     _land(scratch_dir, {"cases_deaths/2020-03-04/part-0.csv": swapped + "\nBBB,Beta,Europe,1,deaths,1,2020-03-04,,x\n"})
     with pytest.raises(Exception, match="(?i)header"):
