@@ -35,3 +35,14 @@ def labelled_texts(
     )
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     return texts.join(F.broadcast(chosen), "_id").select("place", "label", "text")
+
+
+def one_per_document(rows: DataFrame) -> DataFrame:
+    """One row of ``place, label, features`` for each place.
+
+    Rows may repeat an id any number of times; they are reduced before they move, so what a
+    learner gets never exceeds the number of chosen documents. Of rows that share an id but not
+    their text, the one with the smallest features is taken.
+    """
+    least = F.min(F.struct("label", "features")).alias("row")
+    return rows.groupBy("place").agg(least).select("place", "row.*")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epiwarehouse.llm.byte_text import Block, blocks, byte_set, per_text, word_line_counts
-from epiwarehouse.llm.labelled import labelled_texts
+from epiwarehouse.llm.labelled import labelled_texts, one_per_document
 
 UPPER = byte_set(bytes(range(65, 91)))
 DIGIT = byte_set(b"0123456789")
@@ -223,6 +223,7 @@ def fit_quality(
     """
     settings = settings or BoostSettings()
     rows = labelled_texts(docs, labels, label_col, usable, settings.max_rows, id_col, text_col)
-    found = rows.select("place", "label", feature_row("text").alias("f")).orderBy("place").toArrow()
-    flat = found["f"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    rows = rows.select("place", "label", feature_row("text").alias("features"))
+    found = one_per_document(rows).orderBy("place").toArrow()
+    flat = found["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
     return boost(flat.reshape(-1, len(FEATURES)), found["label"].to_numpy(), settings)

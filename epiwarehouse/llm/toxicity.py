@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiwarehouse.llm.byte_text import Block, blocks, byte_set, joined, owners, run_hashes, runs
-from epiwarehouse.llm.labelled import labelled_texts
+from epiwarehouse.llm.labelled import labelled_texts, one_per_document
 
 # Letters: ASCII letters and every byte of a longer UTF-8 character.
 LETTERS = byte_set(bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256)))
@@ -214,7 +214,7 @@ def fit_toxicity(
     lists = rows.mapInArrow(
         _feature_lists(settings.bits), "place bigint, label int, features array<int>"
     )
-    learnt = lists.repartition(1).mapInArrow(_fit(settings), "feature bigint, weight double")
+    learnt = one_per_document(lists).coalesce(1).mapInArrow(_fit(settings), "feature bigint, weight double")
     found = learnt.orderBy("feature").toArrow()
     index, weight = found["feature"].to_numpy(), found["weight"].to_numpy()
     inner = index < 1 << settings.bits

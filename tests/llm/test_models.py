@@ -121,6 +121,19 @@ def test_quality_on_held_out_texts(spark, make_docs, corpus):
     assert held_out_accuracy(spark, docs, labels, model, 2) > 0.97
 
 
+def test_a_document_repeated_many_times_is_learnt_once(spark, make_docs, corpus):
+    rows, labels = corpus
+    rows, labels = rows[:200], labelled(spark, labels[:200])
+    once, often = make_docs(rows), make_docs(rows + rows[:1] * 3000)
+    for fit in (fit_toxicity, fit_quality):
+        scores = [
+            [r.p for r in once.select("doc_id", fit(docs, labels, lambda i: i.isNotNull())
+             .score(F.col("text")).alias("p")).orderBy("doc_id").collect()]
+            for docs in (once, often)
+        ]
+        assert scores[0] == scores[1]
+
+
 @pytest.mark.parametrize("fit", [fit_toxicity, fit_quality])
 def test_odd_texts_and_missing_labels(spark, make_docs, odd_rows, fit):
     docs = make_docs(odd_rows)
