@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -40,6 +41,34 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     )
 
 
+class Encoder:
+    """Gives the ids of any text; a marker such as ``<|endoftext|>`` in it is ordinary text.
+
+    ``tiktoken`` is fast but refuses texts with a run of over a million white-space characters.
+    Those are encoded by ``tokenizers`` from the same vocabulary, the ``.json`` file beside
+    ``ranks_file``, which is only read when such a text comes.
+    """
+
+    def __init__(self, ranks_file: str):
+        self.fast = load_encoding(ranks_file)
+        self.vocabulary_file = os.path.splitext(ranks_file)[0] + ".json"
+        self.thorough: Tokenizer | None = None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        except ValueError:
+            if self.thorough is None:
+                self.thorough = Tokenizer.from_file(self.vocabulary_file)
+                self.thorough.encode_special_tokens = True
+            return np.array(self.thorough.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+
+def default_ranks_file() -> str:
+    """``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 class Piece(NamedTuple):
     """A run of a document's ids."""
 
@@ -109,7 +138,7 @@ def _pack(ranks_file: str, size: int, end_id: int):
     """Encodes and packs the documents of a partition."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(ranks_file), Packer(size)
+        encoder, packer = Encoder(ranks_file), Packer(size)
         end = np.array([end_id], dtype="<u4")
         number = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
@@ -137,8 +166,8 @@ def _pack(ranks_file: str, size: int, end_id: int):
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                keep(packer.add(doc_id.as_py(), np.concatenate([ids.astype("<u4"), end])))
+                ids = encoder.ids(text.as_py() or "")
+                keep(packer.add(doc_id.as_py(), np.concatenate([ids, end])))
                 if len(rows) >= 2000:
                     yield flush()
         keep(packer.close())
@@ -163,10 +192,11 @@ def pack_documents(
     token. Every task packs its own documents and leaves at most one short window; nothing is
     shuffled. Repeated rows are packed each; an empty table gives no sequence.
 
-    ``ranks_file`` is a byte-level vocabulary as base64 tokens with ranks; by default
-    ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
+    ``ranks_file`` is a byte-level vocabulary as base64 tokens with ranks, with the same vocabulary
+    for ``tokenizers`` beside it; by default ``byte_bpe_50k.tiktoken`` in the folder that
+    ``TOKENIZER_DIR`` names.
     """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    path = ranks_file or default_ranks_file()
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
         _pack(path, window, end_id), PIECE_SCHEMA
     )

@@ -100,6 +100,17 @@ def test_pieces_hold_every_id_once(make_docs, odd_rows):
     assert pack_documents(make_docs([])).count() == 0
 
 
+def test_very_long_runs_of_white_space_are_packed(make_docs):
+    rows = [(1, "a b"), (2, "a" + " " * 1_100_000 + "b <|endoftext|>"), (3, "\n" * 1_100_000)]
+    pieces = pack_documents(make_docs(rows)).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    for doc_id, text in rows:
+        own = sorted((p for p in pieces if p.doc_id == doc_id), key=lambda p: p.start)
+        ids = np.concatenate([np.frombuffer(p.ids, "<u4") for p in own])
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_pipeline_stages_keep_document_columns(spark, data_root):
     root = f"{data_root}/sf0.001"
     docs = first = spark.read.parquet(f"{root}/documents.parquet")
