@@ -12,19 +12,31 @@ one last partial pass that stops at the token budget.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epiwarehouse.llm.documents import whole_text
+from epiwarehouse.llm.sequence_packing import Encoder, default_ranks_file
 from epiwarehouse.operators import materialize
 
 SLICES = 1024
 
 
-def word_count(text: Column) -> Column:
-    """The number of words of a text, a stand-in for its tokens."""
-    return F.regexp_count(whole_text(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+def _count_tokens(ranks_file: str):
+    """Replaces the text, the last of three columns, by its number of tokens."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(ranks_file)
+        for batch in batches:
+            tokens = [len(encoder.ids(text.as_py() or "")) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(tokens, type=pa.int64())],
+                names=["source", "order", "tokens"],
+            )
+
+    return count
 
 
 def _order(doc_id: Column, seed: int) -> Column:
@@ -80,6 +92,7 @@ def mixing_plan(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    ranks_file: str | None = None,
 ) -> DataFrame:
     """One row per source: how often its documents appear in the mix.
 
@@ -87,7 +100,8 @@ def mixing_plan(
     wanted over tokens there), ``whole_passes`` and ``last_order``: documents up to that place of
     the last, partial pass are taken once more. Without a ``budget`` of tokens the mix is as small
     as it can be with every document in it. A missing source counts as a source. Sources without a
-    single word keep their documents once.
+    single token keep their documents once. Tokens are those of the vocabulary that documents are
+    packed with (``ranks_file``, see ``pack_documents``), so texts without blanks count in full.
 
     The last pass is cut by running sums in two steps, over slices of a source and within one
     slice, so a source with a third of all rows is never sorted in one task.
@@ -96,7 +110,10 @@ def mixing_plan(
         docs.select(
             F.col(source_col).cast("string").alias("source"),
             _order(F.col(id_col), seed).alias("order"),
-            word_count(F.col(text_col)).alias("tokens"),
+            F.col(text_col),
+        ).mapInArrow(
+            _count_tokens(ranks_file or default_ranks_file()),
+            "source string, order bigint, tokens bigint",
         ),
         "mixing-tokens",
     )

@@ -21,7 +21,7 @@ def sources(make_docs):
     rng = random.Random(3)
     sizes = {"big": 3000, "middle": 600, "small": 150, None: 150}
     rows = [
-        (n, "word " * rng.randint(1, 60), source)
+        (n, " word" * rng.randint(1, 60), source)
         for n, source in enumerate(s for s, count in sizes.items() for _ in range(count))
     ]
     return make_docs(rows)
@@ -53,6 +53,14 @@ def test_target_entropy_and_budget(sources):
     assert abs(sum(r.text.count("word") for r in texts) - 20_000) < 4 * 60
 
 
+def test_texts_without_blanks_count_in_full(make_docs):
+    rows = [(n, "漢字仮名交じり文" * 40, "unspaced") for n in range(100)]
+    rows += [(100 + n, " word" * 20, "spaced") for n in range(100)]
+    plan = {r.source: r for r in mixing_plan(make_docs(rows)).collect()}
+    assert plan["unspaced"].tokens > 10 * plan["spaced"].tokens == 20_000
+    assert round(plan["unspaced"].passes, 3) == 1 and round(plan["spaced"].passes, 3) == 2
+
+
 def test_odd_documents_can_be_mixed(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     mixed = mix_sources(docs, mixing_plan(docs))
