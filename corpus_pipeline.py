@@ -39,8 +39,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeats documents of small sources, up to twice, so that no source dominates."""
+    """Repeats documents of small sources, up to twice, so that no source dominates.
+
+    The documents come in training order, in which all sources are spread evenly.
+    """
     mixed = source_mixing.mix_sources(docs, source_mixing.mixing_plan(docs, max_repeats=2.0))
+    mixed = mixed.orderBy("mix_order", "doc_id")
     return mixed.select(*[mixed[f"`{name}`"] for name in docs.columns])
 
 

@@ -45,6 +45,23 @@ def test_repeats_stay_within_the_limit_and_nothing_is_lost(sources):
         assert abs(tokens[source] / total - weight) < 0.005
 
 
+def test_weights_hold_all_along_the_mix(spark, sources):
+    weights = shares_of(mixing_plan(sources, max_repeats=2.0))
+    rows = corpus_pipeline.mix(spark, sources, "").select("doc_id", "source", "text").collect()
+    tenth = len(rows) // 10
+    for start in range(0, 10 * tenth, tenth):
+        tokens = defaultdict(int)
+        for r in rows[start : start + tenth]:
+            tokens[r.source] += r.text.count("word")
+        total = sum(tokens.values())
+        assert all(abs(tokens[source] / total - weight) < 0.04 for source, weight in weights.items())
+    places = defaultdict(list)
+    for place, r in enumerate(rows):
+        places[r.doc_id].append(place)
+    twice = [at[1] - at[0] for at in places.values() if len(at) == 2]
+    assert len(twice) >= 300 and sum(twice) / len(twice) > 0.4 * len(rows)
+
+
 def test_target_entropy_and_budget(sources):
     plan = mixing_plan(sources, target_entropy=1.2, budget=20_000)
     weights = shares_of(plan)
