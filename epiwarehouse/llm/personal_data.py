@@ -31,13 +31,16 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 IP_IN_RANGE = rf"^{_PART}(?:\.{_PART}){{3}}$"
 
-# An identifier of any format: a token of four or more characters with at least three digits.
+# An identifier of any format: a token of four or more characters with at least three digits. It
+# starts after white space or right after a label's last sign, a quote or a bracket. Parentheses belong
+# to it only where it goes on behind the closing one.
 IDENTIFIER = (
-    r"(?<![^\x20\x09-\x0D])(?=(?:[A-Za-z@._%+/()-]*+[0-9]){3})"
-    r"[A-Za-z0-9@._%+/()-]{3,}[A-Za-z0-9](?![A-Za-z0-9@_%+/()-])"
+    r"(?<![^\x20\x09-\x0D:=#\"'(\[{<])(?!\((?![^\x20\x09-\x0D)]*+\)[A-Za-z0-9./-]))"
+    r"(?=(?:[A-Za-z@._%+/()-]*+[0-9]){3})"
+    r"[A-Za-z0-9@._%+/()-]{3,}[A-Za-z0-9](?![A-Za-z0-9@_%+/(-]|\)[A-Za-z0-9])"
 )
 # A label: up to three words, the last of them followed by a colon, an equals sign or a hash.
-LABEL = r"((?:[^\x20\x09-\x0D]+\x20+){0,2}[^\x20\x09-\x0D]*[:=#])\x20*[\"'(]?$"
+LABEL = r"((?:[^\x20\x09-\x0D]+\x20+){0,2}[^\x20\x09-\x0D]*[:=#])\x20*[\"'(\[{<]?$"
 LABEL_CHARS = 80
 
 
