@@ -1,8 +1,8 @@
 """Personal data in texts: fixed formats, and identifiers found by the labels before them.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are matched by format. They then
-serve as seeds. The words of a label such as ``Mobile no:`` before a seed are a lexical pattern; a
-pattern that mostly stands before identifiers is trusted, and what stands after a trusted pattern
+serve as seeds. The last one, two and three words of a label such as ``Mobile no:`` before a seed
+are lexical patterns; a pattern that mostly stands before identifiers is trusted, and what stands after a trusted pattern
 is an identifier too, whatever its format. Patterns and instances form a graph, and Spark passes
 scores along it a few times, so patterns learnt from found instances can find more.
 
@@ -93,15 +93,33 @@ def _in_context(found: Column, seed: bool) -> Column:
     )
 
 
+def label_tails(label: Column) -> Column:
+    """The last one, two and three words of a label, each with the next longer tail (``wider``)."""
+    words = F.split(label, r"\x20+")
+
+    def tail(count: Column) -> Column:
+        return F.array_join(F.slice(words, F.size(words) - count + 1, count), " ")
+
+    return F.transform(
+        F.sequence(F.lit(1), F.size(words)),
+        lambda n: F.struct(
+            tail(n).alias("label"), F.when(n < F.size(words), tail(n + 1)).alias("wider")
+        ),
+    )
+
+
 def trusted_labels(
     pairs: DataFrame, passes: int, min_score: float, min_seeds: int
 ) -> DataFrame:
-    """Scores the graph of ``pairs(label, instance, seed)`` and returns the labels to trust.
+    """Scores the graph of ``pairs(label, wider, instance, seed)`` and returns the labels to trust.
 
     A label's score is the mean score of its distinct instances, pulled towards zero by two
     missing ones; a seed always scores one and any other instance as high as its best label. Both
     sides are aggregated before they are joined, so a label or an instance that holds a large
     share of the pairs costs no more than others.
+
+    A label that stands before seeds only as the end of one longer label is not trusted by itself:
+    ``mobile no:`` says nothing about ``no:``.
     """
     edges = materialize(
         pairs.groupBy("label", "instance").agg(F.max(F.col("seed").cast("double")).alias("seed")),
@@ -116,7 +134,11 @@ def trusted_labels(
         labels = materialize(labels, "label-scores")
         best = edges.join(labels, "label").groupBy("instance").agg(F.max("label_score").alias("best"))
         scored = edges.join(best, "instance").withColumn("score", F.greatest("seed", "best"))
-    return labels.where((F.col("label_score") >= min_score) & (F.col("seeds") >= min_seeds))
+    general = pairs.where("seed").groupBy("label").agg(
+        (F.max(F.col("wider").isNull()) | (F.min("wider") < F.max("wider"))).alias("general")
+    )
+    trusted = labels.where((F.col("label_score") >= min_score) & (F.col("seeds") >= min_seeds))
+    return trusted.join(general.where("general"), "label", "left_semi")
 
 
 def find_personal_data(
@@ -163,13 +185,15 @@ def find_personal_data(
         ),
         "personal-data",
     )
-    labelled = places.select("row", F.explode("labelled").alias("s")).select("row", "s.*")
+    labelled = places.select("row", F.explode("labelled").alias("s")).select(
+        "row", "s.start", "s.stop", "s.instance", "s.seed", F.inline(label_tails(F.col("s.label")))
+    )
     trusted = trusted_labels(labelled, passes, min_score, min_seeds)
     further = (
         labelled.where("NOT seed")
         .join(trusted.select("label"), "label")
         .groupBy("row")
-        .agg(F.collect_list(F.struct("start", "stop")).alias("further"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("further"))
     )
     none = F.array().cast("array<struct<start:bigint,stop:bigint>>")
     return places.join(further, "row", "left").select(
