@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each reads stored tables from a folder and returns its result.
 
-Every job takes ``(spark, root)``, reads ``documents`` (and ``labels`` where it learns) and covers
-every row and the whole of every text.
+Every job takes ``(spark, root)``, reads ``documents`` (and ``labels`` where it learns) or
+``embeddings``, and covers every row and the whole of every text.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ from epiwarehouse.llm import (
     simhash_dedup,
     source_mixing,
     toxicity,
+    vector_codes,
+    vector_search,
+    whitening,
 )
 from epiwarehouse.llm.documents import id_bucket, read_corpus_table
 from epiwarehouse.llm.text_spans import listed
@@ -116,3 +119,36 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as 16 one-byte codes, with its error and that of its label."""
+    coded = vector_codes.compress_vectors(read_corpus_table(spark, root, "embeddings"))
+    return coded.select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", "codebooks_sha256"
+    )
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each.
+
+    ``deviation`` is missing where it is beyond 64 bits; ``exact_deviation`` holds it in any case.
+    """
+    white = whitening.whiten_vectors(read_corpus_table(spark, root, "embeddings"), components=32)
+    return white.select("*", F.posexplode("whitened").alias("place", "value")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.col("rows").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.get("explained", "place").alias("explained"),
+        "identity_error",
+        F.col("deviation").alias("exact_deviation"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches by inner product of every fiftieth embedding."""
+    return vector_search.top_matches(
+        read_corpus_table(spark, root, "embeddings"), lambda vec_id: vec_id % 50 == 0, k=5
+    )
