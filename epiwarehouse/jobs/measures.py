@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiwarehouse.plans import measures
+from epiwarehouse.plans import history, measures
 from epiwarehouse.plans.cases import cases_and_deaths
+from epiwarehouse.plans.loads import WAREHOUSE_DB, load_side_table
 from epiwarehouse.tables import Inputs
 
 
@@ -24,6 +25,16 @@ def cases_and_deaths_as_of(
     return cases_and_deaths(landed, inputs.country_lookup())
 
 
+def cases_and_deaths_history(
+    spark: SparkSession, root: str, database: str = WAREHOUSE_DB
+) -> DataFrame:
+    """Every version of each row of the cases product with the snapshots it was valid for, loaded as
+    table ``cases_and_deaths_history``."""
+    inputs = Inputs(spark, root)
+    versions = history.cases_and_deaths_history(inputs.cases_deaths(), inputs.country_lookup())
+    return spark.table(load_side_table(versions, "cases_and_deaths_history", database))
+
+
 def response_measures_active_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Government response measures in force per country and day."""
     inputs = Inputs(spark, root)

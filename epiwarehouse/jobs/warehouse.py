@@ -12,15 +12,13 @@ from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_product
 from epiwarehouse.plans.refresh import RAW_INPUTS, refresh_from_landing, warehouse_refresh
 from epiwarehouse.plans.population import population_age_shares
-from epiwarehouse.session import external_location, raw_zone_root, scratch_path
+from epiwarehouse.session import external_location, raw_zone_root
 from epiwarehouse.sources.landing import feed_manifest, newest_snapshot_per_feed
 from epiwarehouse.sources.raw_zone import raw_zone_load
 from epiwarehouse.sources.warehouse import (
     create_external_table,
     create_managed_table,
     declare_table,
-    quote_name,
-    quote_text,
     reload_table,
     table_append,
     truncate_table,
@@ -34,8 +32,8 @@ HISTORY_DB = "epi_history"
 BY_YEAR_DB = "epi_by_year"
 # Database of the external table whose declaration is dropped and made again.
 EXTERNAL_DB = "epi_external"
-# Database of the session's own catalog-owned tables.
-SESSION_DB = "epi_session"
+# Database of a table whose files the catalog owns.
+MANAGED_DB = "epi_managed"
 
 
 def _stored_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -148,33 +146,17 @@ def cases_in_external_table(
     return spark.table(table)
 
 
-def population_in_managed_table(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the population product into a catalog-owned table and returns it.
-
-    The table lives in a database whose folder is new for each session: without a metastore
-    the catalog is the session's own, and a managed table cannot be declared over a folder an
-    earlier session left behind.
-    """
-    database = session_database(spark)
+def population_in_managed_table(
+    spark: SparkSession, root: str, database: str = MANAGED_DB
+) -> DataFrame:
+    """Loads the population product into a catalog-owned table and returns it."""
     inputs = Inputs(spark, root)
     product = population_age_shares(inputs.population_by_age(), inputs.country_lookup())
-    table = create_managed_table(
-        spark, "population", schemas.POPULATION_TABLE, database=database
-    )
+    table = create_managed_table(spark, "population", schemas.POPULATION_TABLE, database=database)
     reload_table(product, table)
     return spark.table(table)
 
 
-def session_database(spark: SparkSession, name: str = SESSION_DB) -> str:
-    """A database for this session's own tables, placed in a fresh folder when first made."""
-    if not spark.catalog.databaseExists(name):
-        location = scratch_path(spark, "session-db")
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quote_name(name)} LOCATION {quote_text(location)}"
-        )
-    return name
-
-
 def refresh_warehouse_from_landing(
     spark: SparkSession, root: str, database: str = WAREHOUSE_DB
 ) -> DataFrame:

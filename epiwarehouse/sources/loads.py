@@ -14,8 +14,19 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-COMPLETED = "path string, finished bigint"
+COMPLETED = T.StructType([T.StructField("path", T.StringType()), T.StructField("finished", T.LongType())])
+
+
+def read_if_there(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet files under ``path``, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_load(df: DataFrame, base: str) -> str:
@@ -31,16 +42,7 @@ def write_load(df: DataFrame, base: str) -> str:
 
 def current_load(spark: SparkSession, base: str) -> str | None:
     """The folder of the newest completed load under ``base``, or None before the first one."""
-    try:
-        entries = (
-            spark.read.schema(COMPLETED)
-            .option("recursiveFileLookup", "true")
-            .parquet(f"{base.rstrip('/')}/completed")
-        )
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    entries = read_if_there(spark, COMPLETED, f"{base.rstrip('/')}/completed/*")
     newest = entries.orderBy("finished", ascending=False).first()
     return newest["path"] if newest else None
 

@@ -52,7 +52,8 @@ def declare_table(
     With a ``location`` the table is external: its files outlive the declaration, and a later
     declaration at the same place, in this or another session, finds them again: the newest
     completed load, or all partitions of a partitioned table. Without one the catalog owns the
-    files.
+    files and keeps them in its database's folder. A session whose own catalog does not know such a
+    table yet takes up the rows that an earlier session loaded there.
     Partitioned tables replace only the partitions present in an overwrite (dynamic partition
     overwrite, set as a table option so it holds whatever the session's setting).
     An existing table keeps its declaration.
@@ -60,12 +61,16 @@ def declare_table(
     if database:
         ensure_database(spark, database)
     name = qualified(database, table)
+    base = location
+    if not location and not spark.catalog.tableExists(name):
+        # The catalog refuses to own a folder with files in it, so they are declared where they are.
+        base = catalog_folder(spark, table, database)
+    newest = current_load(spark, base) if base and not partition_by else None
     ddl = [f"CREATE TABLE IF NOT EXISTS {name} ({_columns_ddl(schema)}) USING parquet"]
     if partition_by:
         ddl.append(f"PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})")
         ddl.append("OPTIONS ('partitionOverwriteMode' = 'dynamic')")
-    if location:
-        newest = None if partition_by else current_load(spark, location)
+    if newest or location:
         ddl.append(f"LOCATION {quote_text(newest or location)}")
     spark.sql(" ".join(ddl))
     if location and partition_by:
@@ -78,11 +83,17 @@ def declare_table(
     return name
 
 
-def _storage(spark: SparkSession, table: str) -> tuple[str, bool, bool]:
-    """A table's folder, whether it is external and whether it is partitioned."""
+def catalog_folder(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """The folder in which the catalog keeps a table of its own."""
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase())
+    return f"{home.locationUri.rstrip('/')}/{table.lower()}"
+
+
+def _storage(spark: SparkSession, table: str) -> tuple[str, bool]:
+    """A table's folder, and whether it is partitioned."""
     rows = spark.sql(f"DESCRIBE EXTENDED {table}").collect()
     about = {r["col_name"]: r["data_type"] for r in rows}
-    return about["Location"], about["Type"] == "EXTERNAL", "# Partition Information" in about
+    return about["Location"], "# Partition Information" in about
 
 
 def _switch(spark: SparkSession, table: str, folder: str) -> None:
@@ -141,16 +152,15 @@ def reload_table(df: DataFrame, table: str) -> None:
     present in ``df``.
 
     Loading the same rows twice leaves one copy, so a rerun or a retry after a failure
-    cannot duplicate rows. An external table without partitions is switched to the new rows once
-    all are written (see ``sources.loads``): until then, and when the load fails, it keeps the old
-    ones.
+    cannot duplicate rows. A table without partitions is switched to the new rows once all are
+    written (see ``sources.loads``): until then, and when the load fails, it keeps the old ones.
     """
     spark, rows = df.sparkSession, conform_to_table(df, table)
-    location, external, partitioned = _storage(spark, table)
-    if external and not partitioned:
-        _switch(spark, table, write_load(rows, base_of(location)))
-    else:
+    location, partitioned = _storage(spark, table)
+    if partitioned:
         rows.write.insertInto(table, overwrite=True)
+    else:
+        _switch(spark, table, write_load(rows, base_of(location)))
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
@@ -160,7 +170,7 @@ def truncate_table(spark: SparkSession, table: str) -> None:
     partitioned table loses all its partitions.
     """
     empty = spark.createDataFrame([], spark.table(table).schema)
-    location, _, partitioned = _storage(spark, table)
+    location, partitioned = _storage(spark, table)
     if not partitioned:
         reload_table(empty, table)
         return

@@ -1,6 +1,6 @@
 """Keeping aggregated warehouse tables current as feed files land.
 
-Every trigger adds the sums of its new rows to the deltas kept with the query's checkpoint, and the
+Every trigger adds the sums of its new rows to the totals kept with the query's checkpoint, and the
 months it touched are replaced in the table (see ``streaming.deltas``). Rows landing months after
 their day therefore update that day's row, corrections lower it, and a restart resumes from the
 checkpoint without loss or double counting. A late row may arrive at any time; since the query
@@ -62,7 +62,7 @@ def start_table_refresh(
     ``processing_time``.
     """
     refresh = DeltaRefresh(
-        product, table, keys, measures, "reported_date", MONTH_COLUMN, f"{checkpoint}/deltas"
+        product, table, keys, measures, "reported_date", MONTH_COLUMN, f"{checkpoint}/totals"
     )
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(refresh)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

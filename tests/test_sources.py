@@ -11,7 +11,7 @@ from epiwarehouse.sources.landing import (
     list_landing_area,
     newest_snapshot_per_feed,
 )
-from epiwarehouse.sources.raw_zone import raw_zone_load
+from epiwarehouse.sources.raw_zone import raw_zone_load, read_raw_copy
 from epiwarehouse.sources.text_files import (
     read_csv_declared,
     read_csv_inferred,
@@ -105,7 +105,7 @@ def test_raw_zone_twice_leaves_one_copy(spark, scratch_dir):
     counts = raw_zone_load(spark, {"feed": df}, os.path.join(scratch_dir, "raw"))
     counts = raw_zone_load(spark, {"feed": df}, os.path.join(scratch_dir, "raw"))
     assert [tuple(r) for r in counts.collect()] == [("feed", 3)]
-    copy = spark.read.parquet(os.path.join(scratch_dir, "raw", "feed"))
+    copy = read_raw_copy(spark, os.path.join(scratch_dir, "raw"), "feed")
     assert copy.columns == ["x", "y "]
     assert sorted(map(tuple, copy.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 

@@ -24,7 +24,13 @@ from epiwarehouse.streaming.late_cutoff import (
     late_cutoff_counts,
     run_late_cutoff_counts,
 )
-from epiwarehouse.streaming.refresh import declare_stream_table, refresh_cases_and_deaths
+from epiwarehouse.streaming.refresh import (
+    CASES_MEASURES,
+    CASES_TABLE_KEYS,
+    MONTH_COLUMN,
+    declare_stream_table,
+    refresh_cases_and_deaths,
+)
 
 D = dt.date
 _mtime = [time.time()]
@@ -117,6 +123,33 @@ def test_a_trigger_that_runs_again_changes_nothing(spark, scratch_dir, monkeypat
     assert Counter(got) == Counter(expected) and len(got) == 3
 
 
+def test_folders_stay_bounded_and_repeated_triggers_count_once(spark, scratch_dir):
+    # Invented rows: every trigger adds a case to March, every third one also to April.
+    lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
+    table = declare_stream_table(
+        spark, "cases_and_deaths", schemas.CASES_AND_DEATHS_TABLE, f"{scratch_dir}/table",
+        f"s_{uuid.uuid4().hex[:8]}",
+    )
+    refresh = deltas.DeltaRefresh(
+        lambda rows: cases_and_deaths(rows, lookup), table, CASES_TABLE_KEYS, CASES_MEASURES,
+        "reported_date", MONTH_COLUMN, f"{scratch_dir}/totals",
+    )
+    landed = []
+    for trigger in range(7):
+        rows = [("Alpha", "confirmed cases", 1, D(2020, 3, 1), D(2020, 3, 2))]
+        if trigger % 3 == 0:
+            rows.append(("Alpha", "deaths", 2, D(2020, 4, 1), D(2020, 4, 2)))
+        landed += rows
+        for _ in range(1 + trigger % 2):
+            refresh(_cases(spark, rows), trigger)
+    got = spark.table(table).select(*schemas.CASES_AND_DEATHS_TABLE.fieldNames()).collect()
+    assert Counter(got) == Counter(cases_and_deaths(_cases(spark, landed), lookup).collect())
+    kept = {name: os.listdir(f"{scratch_dir}/totals/{name}") for name in os.listdir(f"{scratch_dir}/totals") if "=" in name}
+    assert {name: len(copies) for name, copies in kept.items()} == {
+        "month_label=2020-03": 2, "month_label=2020-04": 2
+    }
+
+
 def test_testing_rows_are_appended_once_across_restarts(spark, scratch_dir):
     # Invented testing rows, one repeated.
     lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 1000)], schemas.COUNTRY_LOOKUP)
