@@ -11,7 +11,7 @@ from epiwarehouse.functions.crosstab import (
     area_part,
     parse_flagged_share,
 )
-from epiwarehouse.functions.weeks import iso_week_label, parse_day, year_week_label
+from epiwarehouse.functions.weeks import iso_week_label, parse_day, week_start, year_week_label
 
 __all__ = [
     "age_band",
@@ -20,5 +20,6 @@ __all__ = [
     "iso_week_label",
     "parse_day",
     "parse_flagged_share",
+    "week_start",
     "year_week_label",
 ]

@@ -29,6 +29,13 @@ def iso_week_label(day: ColumnOrName) -> Column:
     return year_week_label(F.extract(F.lit("YEAROFWEEK"), d), F.weekofyear(d))
 
 
+def week_start(label: ColumnOrName) -> Column:
+    """The Monday of the ISO week that a label names; 4 January always lies in the first week."""
+    year, week = F.substring(_col(label), 1, 4).cast("int"), F.substring(_col(label), 7, 2).cast("int")
+    first = F.trunc(F.make_date(year, F.lit(1), F.lit(4)), "week")
+    return F.date_add(first, (week - 1) * 7)
+
+
 def parse_day(value: ColumnOrName) -> Column:
     """Text or timestamp to a date; malformed text gives NULL instead of an error."""
     c = _col(value)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiwarehouse.plans import history, measures
+from epiwarehouse.plans.analytics import weekly_peak_hospital_occupancy
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_side_table
 from epiwarehouse.tables import Inputs
@@ -53,3 +54,22 @@ def reporting_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days on which a reporting source fell silent between its reports."""
     inputs = Inputs(spark, root)
     return measures.reporting_gaps(inputs.cases_deaths(), inputs.hospital_admissions())
+
+
+def load_response_measures(
+    spark: SparkSession, root: str, database: str = WAREHOUSE_DB
+) -> DataFrame:
+    """Unbroken periods of each response measure per country, loaded as ``response_measures``."""
+    inputs = Inputs(spark, root)
+    periods = measures.measure_periods(inputs.response_measures(), inputs.country_lookup())
+    return spark.table(load_side_table(periods, "response_measures", database))
+
+
+def measures_during_high_occupancy(spark: SparkSession, root: str) -> DataFrame:
+    """Response measures in force during each country's periods of high hospital occupancy."""
+    inputs = Inputs(spark, root)
+    lookup = inputs.country_lookup()
+    return measures.measures_during_high_occupancy(
+        weekly_peak_hospital_occupancy(inputs.hospital_admissions(), lookup),
+        measures.measure_periods(inputs.response_measures(), lookup),
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from epiwarehouse.plans import analytics, quality
+from epiwarehouse.plans import analytics, nowcast, positivity, quality, totals
 from epiwarehouse.plans.calendar import week_calendar
-from epiwarehouse.plans.loads import WAREHOUSE_DB
+from epiwarehouse.plans.loads import WAREHOUSE_DB, load_side_table
 from epiwarehouse.plans.population import population_age_shares
 from epiwarehouse.plans.testing import weekly_testing
 from epiwarehouse.sources.warehouse import declare_table, qualified, reload_table
@@ -141,3 +143,30 @@ def cases_revisions_by_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def testing_positivity_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Testing rows whose positivity or counts disagree, with the reason."""
     return quality.testing_inconsistencies(Inputs(spark, root).testing())
+
+
+def surveillance_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and deaths per source, country and continent with every subtotal."""
+    i = Inputs(spark, root)
+    return totals.surveillance_totals(i.cases_deaths(), i.country_lookup())
+
+
+def nowcast_recent_cases(
+    spark: SparkSession, root: str, as_of: dt.date = dt.date(2023, 12, 31)
+) -> DataFrame:
+    """Cases of the four weeks up to ``as_of``: as reported by then, as expected, and as they became."""
+    return nowcast.nowcast_recent_cases(Inputs(spark, root).cases_deaths(), as_of)
+
+
+def rolling_positivity_quantiles(
+    spark: SparkSession, root: str, database: str = WAREHOUSE_DB
+) -> DataFrame:
+    """Median and 90th percentile of positivity per country over the quarter up to each week.
+
+    The weekly summaries are loaded as table ``positivity_summaries``, and the answers come from it.
+    """
+    i = Inputs(spark, root)
+    weeks = week_calendar(i.dim_date())
+    summaries = positivity.positivity_summaries(weekly_testing(i.testing(), i.country_lookup(), weeks))
+    table = load_side_table(summaries, "positivity_summaries", database)
+    return positivity.rolling_positivity(spark.table(table), weeks)

@@ -1,6 +1,7 @@
 """Composable ``DataFrame -> DataFrame`` operators of the warehouse."""
 
 from epiwarehouse.operators.bounds import partition_bounds
+from epiwarehouse.operators.intervals import join_overlapping
 from epiwarehouse.operators.joins import (
     join_aggregate_back,
     join_lookup_by_code,
@@ -22,6 +23,7 @@ __all__ = [
     "join_aggregate_back",
     "join_lookup_by_code",
     "join_lookup_by_name",
+    "join_overlapping",
     "join_week_calendar",
     "label_sums",
     "materialize",

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiwarehouse.functions import week_start
+from epiwarehouse.operators import join_lookup_by_name, join_overlapping, materialize
+
 CONFIRMED = "confirmed cases"
 
 
@@ -102,3 +105,86 @@ def reporting_gaps(cases: DataFrame, hospital: DataFrame) -> DataFrame:
         F.date_sub("date", 1).alias("gap_end"),
         (F.datediff("date", "last") - 1).alias("missing_days"),
     )
+
+
+def measure_periods(measures: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per country, measure and unbroken period in which it was in force.
+
+    Rows of the same country and code whose days overlap or follow each other without a free day
+    form one period; ``feed_rows`` counts them, repeats included. A period without an end has a NULL
+    ``date_end``. Rows that end before they start, or lack a start or a code, are left out.
+
+    Rows are first reduced to one per start, so the window over a country's measure holds no more
+    rows than the calendar has days.
+    """
+    code = F.lower(F.trim("response_measure"))
+    rows = measures.select("country", code.alias("response_measure"), "date_start", "date_end").where(
+        "date_start IS NOT NULL AND response_measure <> '' AND (date_end IS NULL OR date_end >= date_start)"
+    )
+    codes = ["country_code_2_digit", "country_code_3_digit"]
+    keys = ["country", *codes, "response_measure"]
+    starts = join_lookup_by_name(rows, lookup, codes).groupBy(*keys, "date_start").agg(
+        F.max("date_end").alias("date_end"),
+        F.bool_or(F.col("date_end").isNull()).alias("endless"),
+        F.count(F.lit(1)).alias("feed_rows"),
+    )
+    by_start = Window.partitionBy(*keys).orderBy("date_start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    free_day = F.col("date_start") > F.date_add(F.max("date_end").over(before), 1)
+    opens = F.coalesce(free_day, F.lit(True)) & ~F.coalesce(F.bool_or("endless").over(before), F.lit(False))
+    numbered = starts.withColumn("opens", opens.cast("int")).withColumn(
+        "period", F.sum("opens").over(by_start)
+    )
+    periods = numbered.groupBy(*keys, "period").agg(
+        F.min("date_start").alias("date_start"),
+        F.when(~F.bool_or("endless"), F.max("date_end")).alias("date_end"),
+        F.sum("feed_rows").alias("feed_rows"),
+    )
+    return periods.select(*keys, "date_start", "date_end", "feed_rows")
+
+
+def high_occupancy_periods(weekly_peaks: DataFrame) -> DataFrame:
+    """Runs of weeks in which a country's peak occupancy was above its own average.
+
+    ``weekly_peaks`` has one row per country and week. A week that is missing or not above the
+    average ends a run. A period lasts from the Monday of its first week to the Sunday of its last.
+    """
+    mean = F.avg("peak_occupancy").over(Window.partitionBy("country"))
+    high = weekly_peaks.withColumn("mean", mean).where(F.col("peak_occupancy") > F.col("mean"))
+    high = high.withColumn("monday", week_start("year_week"))
+    place = F.row_number().over(Window.partitionBy("country").orderBy("monday"))
+    # Weeks that follow each other keep the same distance from their number in the list.
+    run = F.date_sub("monday", place * 7)
+    return (
+        high.withColumn("run", run)
+        .groupBy("country", "run")
+        .agg(
+            F.min("monday").alias("period_start"),
+            F.date_add(F.max("monday"), 6).alias("period_end"),
+            F.max("peak_occupancy").alias("peak_occupancy"),
+        )
+        .drop("run")
+    )
+
+
+def measures_during_high_occupancy(weekly_peaks: DataFrame, periods: DataFrame) -> DataFrame:
+    """The measures in force during each period of high occupancy, with the days they share.
+
+    ``periods`` is what ``measure_periods`` returns. A measure without an end shares every day from
+    its start on.
+    """
+    measures = periods.select(
+        "country", "response_measure", F.col("date_start").alias("measure_start"),
+        F.col("date_end").alias("measure_end"),
+    )
+    high = materialize(high_occupancy_periods(weekly_peaks), "high-occupancy")
+    pairs = join_overlapping(
+        high, measures, ["country"],
+        ("period_start", "period_end"), ("measure_start", "measure_end"),
+    )
+    last = F.least("period_end", F.coalesce("measure_end", "period_end"))
+    shared = F.datediff(last, F.greatest("period_start", "measure_start")) + 1
+    return pairs.select(
+        "country", "period_start", "period_end", "peak_occupancy", "response_measure",
+        "measure_start", "measure_end", shared.alias("shared_days"),
+    )
