@@ -1,20 +1,23 @@
 """Lines that many documents share, removed everywhere but in one of them.
 
 Licence notes, menus and quoted passages repeat across documents that are otherwise different.
-Lines are hashed and range-partitioned by hash, document and position, so the copies of a line lie
-in order and a line found in a third of all documents still spreads over many tasks. Each task
-counts the documents of its stretch, and the short stretches of a line are then added up. What
-comes back for each document is a bitmap of the lines to drop, not text.
+Lines are hashed to 128 bits and range-partitioned by hash and document, so a line found in a third
+of all documents still spreads over many tasks. Each task runs through its stretch in order of hash,
+document and position, passes on the first occurrence of a line in each document, and counts them;
+the counts of a line that spans several tasks are then added up. What comes back for each document
+is a bitmap of the lines to drop, and only documents that lose lines are moved to be rewritten.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiwarehouse.llm.documents import WHITE_SPACE, whole_text
+from epiwarehouse.llm.membership import possible_members
 from epiwarehouse.operators import materialize
 
 WORD_BITS = 64
@@ -29,12 +32,19 @@ def text_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def line_hash(key: Column) -> tuple[Column, Column]:
+    """Both halves of a line's 128-bit hash. The second starts from another seed, which the number
+    before the key stands for, so lines that share one half differ in the other."""
+    return F.xxhash64(key), F.xxhash64(F.lit(1), key)
+
+
 def shared_line_bitmaps(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     min_chars: int = 20,
     min_docs: int = 3,
+    hash_line: Callable[[Column], tuple[Column, Column]] = line_hash,
 ) -> DataFrame:
     """Which lines each document loses: ``doc_id``, ``text_hash`` and ``dropped``.
 
@@ -49,17 +59,17 @@ def shared_line_bitmaps(
         F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
         F.posexplode(keys).alias("place", "key"),
     ).where(F.length("key") >= min_chars)
+    first, second = hash_line(F.col("key"))
     lines = materialize(
-        lines.select(
-            "doc_id", "text_hash", "place",
-            F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"),
-        ),
+        lines.select("doc_id", "text_hash", "place", first.alias("h1"), second.alias("h2")),
         "line-hashes",
     )
     ordered = lines.select("h1", "h2", "doc_id", "place").repartitionByRange("h1", "h2", "doc_id")
-    ordered = ordered.sortWithinPartitions("h1", "h2", "doc_id", "place")
+    # The window needs no other partitioning than this one, only its rows in order.
+    occurrence = F.row_number().over(Window.partitionBy("h1", "h2", "doc_id").orderBy("place"))
     shared = (
-        ordered.groupBy("h1", "h2", "doc_id").agg(F.min("place").alias("place"))
+        ordered.withColumn("occurrence", occurrence)
+        .where("occurrence = 1")
         .groupBy("h1", "h2")
         .agg(F.count(F.lit(1)).alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
@@ -87,15 +97,21 @@ def drop_shared_lines(
     A missing or empty text is one empty line. Rows with the same id are one document: a line they
     share counts once, and none of them loses it to another. An empty table gives an empty result.
     """
-    bitmaps = shared_line_bitmaps(docs, id_col, text_col, min_chars, min_docs).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped"
+    bitmaps = materialize(
+        shared_line_bitmaps(docs, id_col, text_col, min_chars, min_docs).select(
+            F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "dropped"
+        ),
+        "line-bitmaps",
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
-    marked = texts.join(
-        bitmaps,
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")),
-        "left",
+    losing = bitmaps.select(F.xxhash64("_id", "_hash").alias("member"))
+    own = F.xxhash64("doc_id", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    marked = possible_members(texts, own, losing).join(bitmaps, same, "left").select(
+        "doc_id", "text", "dropped"
     )
+    whole = possible_members(texts, own, losing, members_only=False)
+    marked = marked.unionByName(whole.withColumn("dropped", F.lit(None).cast("map<bigint,bigint>")))
     lines = text_lines(F.col("text"))
 
     def stays(_: Column, place: Column) -> Column:

@@ -14,10 +14,13 @@ PART_BITS = 32768
 PARTS = 2048
 
 
-def possible_members(rows: DataFrame, hashed: Column, members: DataFrame) -> DataFrame:
+def possible_members(
+    rows: DataFrame, hashed: Column, members: DataFrame, members_only: bool = True
+) -> DataFrame:
     """The rows whose 64-bit ``hashed`` may be among the only column of ``members``.
 
-    The bitmap has ``PARTS`` parts of four kilobytes (8 MB in all).
+    With ``members_only`` off: all other rows, which are certainly not. The bitmap has ``PARTS``
+    parts of four kilobytes (8 MB in all).
     """
     slot = F.pmod(F.col(members.columns[0]), F.lit(PARTS * PART_BITS))
     bitmap = members.groupBy(F.floor(slot / PART_BITS).alias("_bitmap_part")).agg(
@@ -26,9 +29,15 @@ def possible_members(rows: DataFrame, hashed: Column, members: DataFrame) -> Dat
     own = F.pmod(hashed, F.lit(PARTS * PART_BITS))
     place = own % PART_BITS
     byte = F.conv(F.hex(F.substring("_bitmap", F.floor(place / 8).cast("int") + 1, 1)), 16, 10)
+    is_set = F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1
+    # A part without members has no bitmap, so its rows only matter when others are looked for.
     return (
         rows.withColumn("_bitmap_slot", own)
-        .join(F.broadcast(bitmap), F.floor(F.col("_bitmap_slot") / PART_BITS) == F.col("_bitmap_part"))
-        .where(F.getbit(byte.cast("int"), (place % 8).cast("int")) == 1)
+        .join(
+            F.broadcast(bitmap),
+            F.floor(F.col("_bitmap_slot") / PART_BITS) == F.col("_bitmap_part"),
+            "inner" if members_only else "left",
+        )
+        .where(is_set if members_only else ~F.coalesce(is_set, F.lit(False)))
         .drop("_bitmap_slot", "_bitmap_part", "_bitmap")
     )

@@ -11,11 +11,13 @@ Only built-in functions are used; texts are read once and never moved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiwarehouse.llm.documents import whole_text
-from epiwarehouse.llm.text_spans import listed, of_kind, overlaps_any, spans
+from epiwarehouse.llm.text_spans import coverage, is_covered, of_kind, spans
 from epiwarehouse.operators import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -60,25 +62,27 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda a, v: a + v) % 10 == 0
 
 
-def known_spans(text: Column) -> list[Column]:
-    """The matches of each known format, in the order of ``KINDS``."""
+def format_matches(text: Column) -> dict[str, Column]:
+    """All matches of each kind's pattern, valid or not."""
     digits = text.rlike("[0-9]")
-
-    def card(s: Column) -> Column:
-        digits = digits_of(s["hit"])
+    return {
+        "email": spans(text, EMAIL, present=F.contains(text, F.lit("@"))),
+        "ip": spans(text, IP, present=digits & text.rlike(IP)),
+        "card": spans(text, CARD, present=digits & text.rlike(CARD)),
+        "phone": spans(text, PHONE, present=F.contains(text, F.lit("+"))),
+    }
+
+
+def is_valid(kind: str, match: Column) -> Column:
+    """Whether a match of a kind's pattern meets the kind's further conditions."""
+    digits = digits_of(match["hit"])
+    if kind == "ip":
+        return match["hit"].rlike(IP_IN_RANGE)
+    if kind == "card":
         return F.length(digits).between(16, 19) & passes_luhn(digits)
-
-    return [
-        spans(text, EMAIL, present=F.contains(text, F.lit("@"))),
-        F.filter(
-            spans(text, IP, present=digits & text.rlike(IP)), lambda s: s["hit"].rlike(IP_IN_RANGE)
-        ),
-        F.filter(spans(text, CARD, present=digits & text.rlike(CARD)), card),
-        F.filter(
-            spans(text, PHONE, present=F.contains(text, F.lit("+"))),
-            lambda s: F.length(digits_of(s["hit"])).between(8, 15),
-        ),
-    ]
+    if kind == "phone":
+        return F.length(digits).between(8, 15)
+    return F.lit(True)
 
 
 def _in_context(found: Column, seed: bool) -> Column:
@@ -157,14 +161,22 @@ def find_personal_data(
     text has no spans, repeated rows are searched each, and an empty table gives an empty result.
     """
     text = whole_text(text_col)
-    per_kind = dict(zip(KINDS, known_spans(text), strict=True))
+    matches = format_matches(text)
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_col).alias("doc_id"),
-        *[column.alias(kind) for kind, column in per_kind.items()],
+        *[matches[kind].alias(kind) for kind in KINDS],
         F.when(text.rlike("[:=#]"), spans(text, IDENTIFIER, present=text.rlike("[0-9]")))
         .alias("tokens"),
     )
+
+    def valid(kind: str) -> Callable[[Column], Column]:
+        return lambda match: is_valid(kind, match)
+
+    covered = F.array(*[coverage(F.col(kind), valid(kind)) for kind in KINDS])
+    found = found.withColumns(
+        {"covered": covered, **{kind: F.filter(kind, valid(kind)) for kind in KINDS}}
+    )
     known = F.concat(*[of_kind(F.col(k), k, i) for i, k in enumerate(KINDS)])
     places = materialize(
         found.withColumn("known", known).select(
@@ -175,7 +187,7 @@ def find_personal_data(
                     _in_context(
                         F.filter(
                             F.coalesce("tokens", F.array().cast(found.schema["tokens"].dataType)),
-                            lambda t: ~overlaps_any(t, F.col("known")),
+                            lambda t: ~is_covered(t, F.col("covered")),
                         ),
                         False,
                     ),

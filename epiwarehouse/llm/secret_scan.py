@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiwarehouse.llm.documents import whole_text
-from epiwarehouse.llm.text_spans import listed, of_kind, overlaps_any, spans
+from epiwarehouse.llm.text_spans import coverage, is_covered, of_kind, spans
 from epiwarehouse.operators import materialize
 
 ASSIGN = (
@@ -159,25 +159,31 @@ def scan_secrets(
     empty result.
     """
     text = whole_text(text_col)
-    assign = F.filter(
-        spans(text, ASSIGN, 1, text.rlike("(?i:passw|secret|token|api_?key)")),
-        lambda s: F.length(s["part"]) >= min_value,
-    )
     digits = text.rlike("[0-9]")
-    known = F.concat(
-        of_kind(assign, "assign", 0),
-        of_kind(spans(text, ACCESS, present=F.contains(text, F.lit("AKIA"))), "access", 1),
-        of_kind(spans(text, HEX, present=text.rlike(HEX)), "hex", 2),
-    )
     found = docs.select(
-        F.col(id_col).alias("doc_id"), known.alias("known"),
+        F.col(id_col).alias("doc_id"),
+        spans(text, ASSIGN, 1, text.rlike("(?i:passw|secret|token|api_?key)")).alias("assign"),
+        spans(text, ACCESS, present=F.contains(text, F.lit("AKIA"))).alias("access"),
+        spans(text, HEX, present=text.rlike(HEX)).alias("hex"),
         spans(text, TOKEN, present=digits & text.rlike(TOKEN)).alias("tokens"),
     )
+
+    def long_enough(match: Column) -> Column:
+        return F.length(match["part"]) >= min_value
+
+    known = F.concat(
+        of_kind(F.filter("assign", long_enough), "assign", 0), of_kind(F.col("access"), "access", 1),
+        of_kind(F.col("hex"), "hex", 2),
+    )
+    covered = F.array(
+        coverage(F.col("assign"), long_enough), coverage(F.col("access")), coverage(F.col("hex"))
+    )
+    found = found.select("doc_id", "tokens", known.alias("known"), covered.alias("covered"))
     scored = materialize(
         found.select(
             "doc_id", "known",
             F.transform(
-                F.filter("tokens", lambda t: ~overlaps_any(t, F.col("known"))),
+                F.filter("tokens", lambda t: ~is_covered(t, F.col("covered"))),
                 lambda t: F.struct(
                     t["start"].alias("start"), t["stop"].alias("stop"),
                     length_class(F.length(t["hit"])).alias("class"), randomness(t["hit"]).alias("p"),

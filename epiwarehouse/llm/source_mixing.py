@@ -173,50 +173,52 @@ def mix_sources(
     """The documents as often as ``plan`` wants them, with all their columns.
 
     Two columns are added: ``mix_pass``, the pass a copy belongs to, and ``mix_order``, its place in
-    the whole mix; sorting by the latter gives the training order. A copy's place is its rank among
-    all copies of its source, one pass after the other, over their number. Ranks are counted over
-    slices of a pass and spread evenly within a slice, so no source is sorted in one task. Rows
-    with the same id share their place.
+    the whole mix; sorting by the latter gives the training order. Columns of these names in
+    ``docs`` are replaced. A copy's place is its rank among all copies of its source, one pass after
+    the other, over their number. Ranks are counted over slices of a pass and spread evenly within a
+    slice, so no source is sorted in one task. Rows with the same id share their place.
     """
-    own = plan.select(F.col("source").alias("_mix_source"), "whole_passes", "last_order")
-    order = _order(F.col(id_col), seed)
-    copies = F.col("whole_passes") + (order <= F.col("last_order")).cast("long")
-    passes = F.when(copies > 0, F.sequence(F.lit(1).cast("long"), copies))
+    own = plan.select(F.col("source").alias("planned"), "whole_passes", "last_order")
     width = 2**63 // SLICES
-    in_pass = F.xxhash64(F.col(id_col), F.col("mix_pass"), F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
+    kept = [F.col(f"`{name}`") for name in docs.columns if name not in ("mix_pass", "mix_order")]
+    # The documents' own columns travel as one, so none can clash with those computed here.
+    rows = docs.select(
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").cast("string").alias("source"),
+        F.struct(*kept).alias("document"),
+    )
 
     def repeated(rows: DataFrame) -> DataFrame:
-        columns = [rows[f"`{name}`"] for name in rows.columns]
-        joined = rows.join(own, rows[source_col].cast("string").eqNullSafe(F.col("_mix_source")))
-        return joined.select(*columns, "_mix_source", F.explode(passes).alias("mix_pass")).withColumns(
+        joined = rows.join(own, F.col("source").eqNullSafe(F.col("planned")))
+        copies = F.col("whole_passes") + (_order(F.col("id"), seed) <= F.col("last_order")).cast("long")
+        passes = F.when(copies > 0, F.sequence(F.lit(1).cast("long"), copies))
+        in_pass = F.xxhash64("id", "mix_pass", F.lit(seed)).bitwiseAND(F.lit((1 << 63) - 1))
+        return joined.select(*rows.columns, F.explode(passes).alias("mix_pass")).withColumns(
             {
-                "_mix_slice": ((in_pass - in_pass % width) / F.lit(width)).cast("long"),
-                "_mix_within": in_pass % width / F.lit(width),
+                "slice": ((in_pass - in_pass % width) / F.lit(width)).cast("long"),
+                "within": in_pass % width / F.lit(width),
             }
         )
 
-    names = {"_mix_source": "_at_source", "mix_pass": "_at_pass", "_mix_slice": "_at_slice"}
-    slices = repeated(docs.select(*{id_col: 0, source_col: 0})).groupBy(*names).agg(
-        F.count(F.lit(1)).alias("_at_rows")
-    )
-    source = Window.partitionBy("_mix_source")
-    earlier = source.orderBy("mix_pass", "_mix_slice").rowsBetween(Window.unboundedPreceding, -1)
+    names = {"source": "at_source", "mix_pass": "at_pass", "slice": "at_slice"}
+    slices = repeated(rows.select("id", "source")).groupBy(*names).agg(F.count(F.lit(1)).alias("rows"))
+    source = Window.partitionBy("source")
+    earlier = source.orderBy("mix_pass", "slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumns(
         {
-            "_at_before": F.coalesce(F.sum("_at_rows").over(earlier), F.lit(0)),
-            "_at_all": F.sum("_at_rows").over(source),
+            "rows_before": F.coalesce(F.sum("rows").over(earlier), F.lit(0)),
+            "all_rows": F.sum("rows").over(source),
         }
     )
     slices = materialize(slices.withColumnsRenamed(names), "mixing-places")
-    rank = F.col("_at_before") + F.col("_mix_within") * F.col("_at_rows")
-    placed = repeated(docs).join(
+    rank = F.col("rows_before") + F.col("within") * F.col("rows")
+    placed = repeated(rows).join(
         slices,
-        F.col("_mix_source").eqNullSafe(F.col("_at_source"))
-        & (F.col("mix_pass") == F.col("_at_pass"))
-        & (F.col("_mix_slice") == F.col("_at_slice")),
+        F.col("source").eqNullSafe(F.col("at_source"))
+        & (F.col("mix_pass") == F.col("at_pass"))
+        & (F.col("slice") == F.col("at_slice")),
     )
     return placed.select(
-        *[F.col(f"`{name}`") for name in docs.columns],
+        "document.*",
         "mix_pass",
-        (rank / F.col("_at_all") * F.lit(float(1 << 62))).cast("long").alias("mix_order"),
+        (rank / F.col("all_rows") * F.lit(float(1 << 62))).cast("long").alias("mix_order"),
     )

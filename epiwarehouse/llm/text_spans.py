@@ -7,10 +7,54 @@ place. Lengths are in code points, ends are exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:bigint,stop:bigint,hit:string,part:string,before:string>"
+# Matches are placed in blocks of this many, blocks in larger blocks, and so on.
+BLOCK = 64
+BLOCK_LEVELS = 2
+CELL = 1024
+
+
+def _placed(rows: Column, begin: Column, level: int) -> Column:
+    """The spans of ``rows(before, hit, part)`` from the place ``begin`` on, and the place after them.
+
+    Every step of an aggregation copies the spans found so far. With blocks there are never more of
+    them than one block has, so a text with very many matches takes time in proportion to them.
+    """
+
+    def one(state: Column, row: Column) -> Column:
+        start = state["at"] + F.length(row["before"])
+        stop = start + F.length(row["hit"])
+        found = F.struct(
+            start.alias("start"), stop.alias("stop"), row["hit"].alias("hit"),
+            row["part"].alias("part"), row["before"].alias("before"),
+        )
+        return _grown(state, stop, F.array(found))
+
+    def block(state: Column, rows: Column) -> Column:
+        inner = _placed(rows, state["at"], level - 1)
+        return _once(inner, lambda inner: _grown(state, inner["at"], inner["found"]))
+
+    start = F.struct(begin.alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    if level == 0:
+        return F.aggregate(rows, start, one)
+    size = BLOCK**level
+    numbers = F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / size).cast("int"))
+    blocks = F.transform(numbers, lambda n: F.slice(rows, n * size + 1, F.lit(size)))
+    return F.aggregate(F.when(F.size(rows) > 0, blocks).otherwise(F.slice(blocks, 1, 0)), start, block)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _grown(state: Column, at: Column, found: Column) -> Column:
+    return F.struct(at.cast("long").alias("at"), F.concat(state["found"], found).alias("found"))
 
 
 def spans(text: Column, pattern: str, group: int = 0, present: Column | None = None) -> Column:
@@ -28,22 +72,9 @@ def spans(text: Column, pattern: str, group: int = 0, present: Column | None = N
         F.slice(gaps, 1, F.size(hits)).alias("before"), hits.alias("hit"), parts.alias("part")
     )
 
-    def place(state: Column, row: Column) -> Column:
-        start = state["at"] + F.length(row["before"])
-        stop = start + F.length(row["hit"])
-        found = F.struct(
-            start.cast("long").alias("start"), stop.cast("long").alias("stop"),
-            row["hit"].alias("hit"), row["part"].alias("part"), row["before"].alias("before"),
-        )
-        return F.struct(
-            stop.cast("long").alias("at"), F.concat(state["found"], F.array(found)).alias("found")
-        )
-
-    nothing = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), nothing.alias("found"))
-    found = F.aggregate(rows, start, place, lambda state: state["found"])
+    found = _once(rows, lambda rows: _placed(rows, F.lit(0).cast("long"), BLOCK_LEVELS)["found"])
     possible = F.size(hits) > 0 if present is None else present
-    return F.when(possible, found).otherwise(nothing)
+    return F.when(possible, found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def of_kind(found: Column, kind: str, order: int) -> Column:
@@ -79,6 +110,33 @@ def listed(found: Column, by_kind: bool = False) -> Column:
     )
 
 
-def overlaps_any(span: Column, others: Column) -> Column:
-    """Whether a span shares a character with any of ``others``."""
-    return F.exists(others, lambda o: (o["start"] < span["stop"]) & (span["start"] < o["stop"]))
+def coverage(found: Column, counts: Callable[[Column], Column] | None = None) -> Column:
+    """Which characters of a text lie in one of the matches ``found``, one byte each in cells of
+    ``CELL`` bytes, so that a place can be looked up without touching the rest.
+
+    ``found`` must be all that ``spans`` returned; ``counts`` tells which of them matter. The cells
+    end with the last match.
+    """
+
+    def piece(s: Column) -> Column:
+        mark = F.when(counts(s), "x").otherwise("-") if counts else F.lit("x")
+        return F.concat(F.repeat(F.lit("-"), F.length(s["before"])), F.repeat(mark, F.length(s["hit"])))
+
+    def cells(marks: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.length(marks) / CELL).cast("int"))
+        return F.transform(numbers, lambda n: F.substring(marks, n * CELL + 1, F.lit(CELL)))
+
+    return _once(F.array_join(F.transform(found, piece), "").cast("binary"), cells)
+
+
+def is_covered(span: Column, covered: Column) -> Column:
+    """Whether a span shares a character with a match in any of the ``coverage`` arrays."""
+    start, stop = span["start"].cast("int"), span["stop"].cast("int")
+
+    def in_cell(cells: Column, n: Column) -> Column:
+        begin = F.greatest(start - n * CELL, F.lit(0))
+        part = F.substring(F.get(cells, n), begin + 1, F.least(stop - n * CELL, F.lit(CELL)) - begin)
+        return F.coalesce(part.cast("string").contains("x"), F.lit(False))
+
+    touched = F.sequence(F.floor(start / CELL).cast("int"), F.floor((stop - 1) / CELL).cast("int"))
+    return F.exists(covered, lambda cells: F.exists(touched, lambda n: in_cell(cells, n)))

@@ -7,7 +7,8 @@ import pytest
 SCHEMA = (
     "doc_id bigint, text string, lang string, source string, n_chars bigint, "
     # Names that operators use for what they compute.
-    "kept boolean, hash string, label int, score double, tokens bigint, host string, dropped int"
+    "kept boolean, hash string, label int, score double, tokens bigint, host string, dropped int, "
+    "mix_pass int, whole_passes int, last_order int, _mix_source string, document string, slice int"
 )
 
 
@@ -18,7 +19,7 @@ def make_docs(spark):
     def make(rows):
         full = [
             (r[0], r[1], "en", r[2] if len(r) > 2 else "site", len(r[1] or ""), False, "x", 7, 0.5,
-             3, "h", 1)
+             3, "h", 1, 1, 2, 3, "m", "d", 4)
             for r in rows
         ]
         return spark.createDataFrame(full, SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epiwarehouse.llm.bk_tree import linked_groups
 from epiwarehouse.llm.components import connected_components
 from epiwarehouse.llm.exact_dedup import drop_duplicates, duplicate_groups
-from epiwarehouse.llm.line_dedup import drop_shared_lines
+from epiwarehouse.llm.line_dedup import drop_shared_lines, line_hash, shared_line_bitmaps
 from epiwarehouse.llm.membership import possible_members
 from epiwarehouse.llm.simhash_dedup import (
     drop_near_duplicates,
@@ -22,6 +22,7 @@ from epiwarehouse.llm.simhash_dedup import (
     near_links,
     text_fingerprint,
 )
+from tests.plans import plan_text
 
 
 def smallest_reachable(nodes, linked):
@@ -185,6 +186,29 @@ def test_shared_lines_stay_in_one_document(make_docs, odd_rows):
     assert sum(w[3] for w in want) > 30
 
 
+def test_lines_that_share_half_a_hash_are_kept_apart(make_docs):
+    """Two lines found in two documents each would be in four if 64 bits had to tell them apart."""
+    one, two, three = ("a line of its own, " + w * 5 for w in ("one", "two", "three"))
+    rows = [(1, one), (2, one), (3, two), (4, two), (5, three), (6, three), (7, three)]
+
+    def half(key):
+        return F.lit(1).cast("long"), F.xxhash64(F.lit(1), key)
+
+    docs = make_docs(rows)
+    assert {r.doc_id for r in shared_line_bitmaps(docs, hash_line=half).collect()} == {5, 6}
+    first, second = line_hash(F.col("text"))
+    pairs = docs.select(first.alias("a"), second.alias("b"), F.xxhash64(first, F.lit(1)).alias("c"))
+    assert pairs.where("b = c").count() == 0
+
+
+def test_lines_are_read_in_order_without_another_shuffle(make_docs):
+    plan = plan_text(shared_line_bitmaps(make_docs([(1, "x" * 30), (2, "x" * 30)])))
+    tree = [line.strip(" +-:").split(" (")[0] for line in plan.split("\n\n")[0].splitlines()]
+    at = tree.index("Window")
+    assert tree[at : at + 4] == ["Window", "WindowGroupLimit", "Sort", "Exchange"]
+    assert tree.count("Exchange") == 4 and plan.count("rangepartitioning") == 1
+
+
 def test_empty_tables(make_docs):
     none = make_docs([])
     for operator in (duplicate_groups, drop_duplicates, near_duplicate_groups, drop_near_duplicates,

@@ -81,7 +81,7 @@ def test_texts_without_blanks_count_in_full(make_docs):
 def test_odd_documents_can_be_mixed(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     mixed = mix_sources(docs, mixing_plan(docs))
-    assert mixed.columns == [*docs.columns, "mix_pass", "mix_order"]
+    assert mixed.columns == [*[c for c in docs.columns if c != "mix_pass"], "mix_pass", "mix_order"]
     assert mixed.count() == len(odd_rows)
     none = make_docs([])
     assert mix_sources(none, mixing_plan(none)).count() == 0
