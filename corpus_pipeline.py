@@ -43,9 +43,9 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     The documents come in training order, in which all sources are spread evenly.
     """
-    mixed = source_mixing.mix_sources(docs, source_mixing.mixing_plan(docs, max_repeats=2.0))
-    mixed = mixed.orderBy("mix_order", "doc_id")
-    return mixed.select(*[mixed[f"`{name}`"] for name in docs.columns])
+    plan = source_mixing.mixing_plan(docs, max_repeats=2.0)
+    whole = docs.select("doc_id", "source", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"))
+    return source_mixing.mix_sources(whole, plan).orderBy("mix_order", "doc_id").select("whole.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
