@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiwarehouse.plans import analytics, nowcast, positivity, quality, totals
+from epiwarehouse.plans import analytics, curves, nowcast, positivity, quality, totals
 from epiwarehouse.plans.calendar import week_calendar
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_side_table
 from epiwarehouse.plans.population import population_age_shares
@@ -170,3 +170,11 @@ def rolling_positivity_quantiles(
     summaries = positivity.positivity_summaries(weekly_testing(i.testing(), i.country_lookup(), weeks))
     table = load_side_table(summaries, "positivity_summaries", database)
     return positivity.rolling_positivity(spark.table(table), weeks)
+
+
+def similar_epidemic_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The five countries with the most similar weekly case curve for each country."""
+    i = Inputs(spark, root)
+    return curves.similar_epidemic_curves(
+        i.cases_deaths(), i.country_lookup(), week_calendar(i.dim_date())
+    )

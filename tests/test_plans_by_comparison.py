@@ -7,11 +7,15 @@ import random
 from collections import defaultdict
 from math import ceil
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
+from epiwarehouse.jobs import reports
 from epiwarehouse.operators import join_overlapping
+from epiwarehouse.plans.calendar import week_calendar
+from epiwarehouse.plans.curves import nearest_curves, similar_epidemic_curves, standardized
 from epiwarehouse.plans.measures import measure_periods
 from epiwarehouse.plans.names import name_repairs
 from epiwarehouse.plans.nowcast import nowcast_recent_cases
@@ -157,3 +161,38 @@ def test_merged_summaries_keep_ranks_within_one_percent(spark):
         assert r["rows"] == len(window)
         for q, answer in ((0.5, r["median_positivity"]), (0.9, r["p90_positivity"])):
             assert abs(window.index(answer) + 1 - ceil(q * len(window))) <= 0.01 * len(window)
+
+
+def test_nearest_curves_equal_a_full_comparison():
+    rng = np.random.default_rng(8)
+    base = np.cumsum(rng.normal(0, 1, (4, 40)), axis=1)
+    raw = np.array([np.roll(base[i % 4], i % 3) * (1 + i) + rng.normal(0, 0.3, 40) for i in range(40)])
+    shapes = standardized(np.vstack([raw, raw[:2]]))
+
+    def distance(a, b):
+        best = {(-1, -1): 0.0}
+        for i in range(40):
+            for j in range(max(0, i - 4), min(40, i + 5)):
+                before = min(best.get(p, float("inf")) for p in ((i - 1, j - 1), (i - 1, j), (i, j - 1)))
+                best[i, j] = before + (a[i] - b[j]) ** 2
+        return best[39, 39] ** 0.5
+
+    for one in (0, 7, 41):
+        every = sorted((distance(shapes[one], shapes[i]), i) for i in range(42) if i != one)
+        found = nearest_curves(one, shapes, 5, 4)
+        assert [i for _, i in found] == [i for _, i in every[:5]]
+        assert np.allclose([d for d, _ in found], [d for d, _ in every[:5]])
+
+
+def test_similar_curves_of_stored_countries(spark, data_root):
+    rows = reports.similar_epidemic_curves(spark, f"{data_root}/sf0.01").collect()
+    by_pair = {(r["country"], r["similar_country"]): r["distance"] for r in rows}
+    assert len(by_pair) == len(rows) == 5 * len({r["country"] for r in rows}) > 50
+    assert all(by_pair.get((b, a), d) == d for (a, b), d in by_pair.items())
+
+
+def test_an_empty_feed_has_no_curves(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/sf0.001")
+    weeks = week_calendar(inputs.dim_date())
+    none = similar_epidemic_curves(inputs.cases_deaths().limit(0), inputs.country_lookup(), weeks)
+    assert none.count() == 0

@@ -17,6 +17,7 @@ from epiwarehouse.plans.calendar import date_dimension, week_calendar
 from epiwarehouse.plans.cases import cases_and_deaths
 from epiwarehouse.sources.warehouse import declare_table
 from epiwarehouse.streaming import deltas
+from epiwarehouse.streaming.alerts import ALERTS, run_outbreak_alerts
 from epiwarehouse.streaming.appends import append_weekly_testing
 from epiwarehouse.streaming.landing import track_arrivals
 from epiwarehouse.streaming.late_cutoff import (
@@ -272,3 +273,25 @@ def test_one_snapshot_spread_over_triggers_counts_whole(spark, scratch_dir):
     _run(run_late_cutoff_counts(spark, landing, closed, checkpoint, max_files_per_trigger=1))
     counts = {r.date: r.cases for r in late_cutoff_counts(spark.read.parquet(closed)).collect()}
     assert counts[D(2020, 3, 1)] == 20
+
+
+def test_alerts_are_raised_once_across_restarts(spark, scratch_dir):
+    # Invented cases: two a day, a jump on 10 March, and a country that falls silent after its own.
+    def rows(first, last):
+        for n in range(first, last):
+            day = D(2020, 1, 1) + dt.timedelta(days=n)
+            yield ("Alpha", "confirmed cases", 40 if day == D(2020, 3, 10) else 2, day, day)
+            if day <= D(2020, 3, 5):
+                yield ("Beta", "confirmed cases", 30 if day == D(2020, 3, 5) else 1, day, day)
+
+    landing, checkpoint, alerts = (f"{scratch_dir}/{name}" for name in ("landing", "checkpoint", "alerts"))
+    seen = []
+    for i, (first, last) in enumerate([(0, 60), (60, 75), (75, 100)]):
+        _land(_cases(spark, list(rows(first, last))), f"{landing}/w{i}")
+        for _ in range(2):
+            _run(run_outbreak_alerts(spark, landing, alerts, checkpoint))
+            found = spark.read.schema(ALERTS).parquet(alerts).collect()
+        seen.append({(r["country"], r["date"], r["cases"], r["baseline"], r["score"]) for r in found})
+        assert len(found) == len(seen[-1])
+    beta, alpha = ("Beta", D(2020, 3, 5), 30, 1.0, 28.5), ("Alpha", D(2020, 3, 10), 40, 2.0, 37.5)
+    assert seen == [set(), set(), {alpha, beta}]
