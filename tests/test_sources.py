@@ -11,7 +11,7 @@ from epiwarehouse.sources.landing import (
     list_landing_area,
     newest_snapshot_per_feed,
 )
-from epiwarehouse.sources.raw_zone import raw_zone_load, read_raw_copy
+from epiwarehouse.sources.raw_zone import read_raw_copy, raw_zone_load
 from epiwarehouse.sources.text_files import (
     read_csv_declared,
     read_csv_inferred,
