@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiwarehouse.plans import analytics, curves, nowcast, positivity, quality, totals
+from epiwarehouse.plans import analytics, curves, forecast, nowcast, positivity, quality, totals
 from epiwarehouse.plans.calendar import week_calendar
 from epiwarehouse.plans.loads import WAREHOUSE_DB, load_side_table
 from epiwarehouse.plans.population import population_age_shares
@@ -158,6 +158,16 @@ def nowcast_recent_cases(
     return nowcast.nowcast_recent_cases(Inputs(spark, root).cases_deaths(), as_of)
 
 
+def hospital_occupancy_forecast(
+    spark: SparkSession, root: str, learn_until: dt.date = dt.date(2022, 12, 31)
+) -> DataFrame:
+    """Hospital occupancy two weeks ahead per country and day after ``learn_until``, and what it became."""
+    i = Inputs(spark, root)
+    return forecast.hospital_occupancy_forecast(
+        i.hospital_admissions(), i.cases_deaths(), i.country_lookup(), learn_until
+    )
+
+
 def rolling_positivity_quantiles(
     spark: SparkSession, root: str, database: str = WAREHOUSE_DB
 ) -> DataFrame:

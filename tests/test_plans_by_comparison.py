@@ -16,6 +16,7 @@ from epiwarehouse.jobs import reports
 from epiwarehouse.operators import join_overlapping
 from epiwarehouse.plans.calendar import week_calendar
 from epiwarehouse.plans.curves import nearest_curves, similar_epidemic_curves, standardized
+from epiwarehouse.plans.forecast import hospital_occupancy_forecast
 from epiwarehouse.plans.measures import measure_periods
 from epiwarehouse.plans.names import name_repairs
 from epiwarehouse.plans.nowcast import nowcast_recent_cases
@@ -196,3 +197,44 @@ def test_an_empty_feed_has_no_curves(spark, data_root):
     weeks = week_calendar(inputs.dim_date())
     none = similar_epidemic_curves(inputs.cases_deaths().limit(0), inputs.country_lookup(), weeks)
     assert none.count() == 0
+
+
+def test_forecasts_beat_the_last_known_occupancy(spark, data_root):
+    rows = reports.hospital_occupancy_forecast(spark, f"{data_root}/sf0.01").collect()
+    assert len({(r["country"], r["date"]) for r in rows}) == len(rows) > 1000
+    assert min(r["date"] for r in rows) > D(2022, 12, 31)
+    assert all(r["forecast"] >= 0 for r in rows)
+    missed = sum(abs(r["forecast"] - r["occupancy"]) for r in rows)
+    assert missed < sum(abs(r["last_known"] - r["occupancy"]) for r in rows)
+
+
+def test_later_figures_change_no_forecast(spark, data_root):
+    inputs = Inputs(spark, f"{data_root}/sf0.01")
+    hospital, cases, lookup = inputs.hospital_admissions(), inputs.cases_deaths(), inputs.country_lookup()
+    until, day = D(2022, 12, 31), D(2023, 1, 5)
+    later = F.col("date") > F.lit(day - dt.timedelta(days=14))
+
+    def forecasts(hospital, cases):
+        rows = hospital_occupancy_forecast(hospital, cases, lookup, until).where(F.col("date") <= F.lit(day))
+        return {(r["country"], r["date"]): r["forecast"] for r in rows.collect()}
+
+    found = forecasts(hospital, cases)
+    changed = forecasts(
+        hospital.withColumn("value", F.when(later, F.col("value") * 3 + 5).otherwise(F.col("value"))),
+        cases.withColumn("daily_count", F.when(later, 7).otherwise(F.col("daily_count"))),
+    )
+    on_day = {k: v for k, v in found.items() if k[1] == day}
+    assert len(on_day) > 3
+    assert on_day == {k: v for k, v in changed.items() if k[1] == day}
+
+
+def test_forecast_without_a_past_is_the_last_known_occupancy(spark):
+    lookup = spark.createDataFrame([("Alpha", "AA", "AAA", "Europe", 9)], schemas.COUNTRY_LOOKUP)
+    rows = [("Alpha", "Daily hospital occupancy", D(2023, 3, d), None, v, "s", None, D(2023, 4, 1))
+            for d, v in ((1, 8.0), (15, 9.0), (16, 4.0), (29, None))]
+    hospital = spark.createDataFrame(rows, schemas.FEEDS["hospital_admissions"])
+    cases = spark.createDataFrame([], schemas.FEEDS["cases_deaths"])
+    found = hospital_occupancy_forecast(hospital, cases, lookup, D(2022, 12, 31)).collect()
+    assert [(r["date"], r["occupancy"], r["last_known"]) for r in found] == [(D(2023, 3, 15), 9.0, 8.0)]
+    assert abs(found[0]["forecast"] - 8.0) < 1e-9
+    assert hospital_occupancy_forecast(hospital.limit(0), cases, lookup, D(2022, 12, 31)).count() == 0
