@@ -9,6 +9,7 @@ character is, so cutting at bytes never splits a character.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -76,7 +77,10 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def per_text(counted: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """For each text, the sum of ``counted`` (one value per position) within its bounds."""
+    """For each text, how many positions within its bounds are true in ``counted``."""
+    if len(bounds) == 2:
+        # A very long text comes alone, and needs no running totals.
+        return np.array([np.count_nonzero(counted)])
     total = np.zeros(len(counted) + 1, dtype=np.int64)
     np.cumsum(counted, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
@@ -95,26 +99,52 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_powers: dict[str, np.ndarray] = {}
-
-
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, grown as texts need them."""
-    if len(_powers.get("up", ())) < size:
-        size = max(size, BLOCK_BYTES + 1)
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            table = np.full(size, base, dtype=np.uint64)
-            table[0] = 1
-            _powers[name] = np.cumprod(table, dtype=np.uint64)
-    return _powers["up"], _powers["down"]
+@cache
+def _power_tables() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, for every place in a slice."""
+    tables = []
+    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
+        table = np.full(BLOCK_BYTES + 1, base, dtype=np.uint64)
+        table[0] = 1
+        tables.append(np.cumprod(table, dtype=np.uint64))
+    return tables[0], tables[1]
 
 
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each run's bytes that does not depend on where the run stands."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    """A 64-bit hash of each run's bytes that does not depend on where the run stands.
+
+    Runs are given in order and do not overlap. Running sums are kept for one slice of the bytes at a
+    time, so a very long text takes no more memory than its runs do.
+    """
+    up, down = _power_tables()
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    shift = np.ones(len(starts), dtype=np.uint64)
+    # What a slice's powers lack because the slice begins later in the data.
+    grown, shrunk = np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)
+    total = np.zeros(1, dtype=np.uint64)
+    for first in range(0, len(data), BLOCK_BYTES):
+        part = data[first : first + BLOCK_BYTES]
+        last = first + len(part)
+        sums = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[: len(part)], out=sums[1:])
+        sums = sums * grown + total
+        begun = slice(*np.searchsorted(starts, [first, last]))
+        ended = slice(*np.searchsorted(ends, [first, last], side="right"))
+        hashes[begun] -= sums[starts[begun] - first]
+        shift[begun] = down[starts[begun] - first] * shrunk
+        hashes[ended] += sums[ends[ended] - first]
+        total = sums[-1:]
+        grown, shrunk = grown * up[BLOCK_BYTES], shrunk * down[BLOCK_BYTES]
+    return mix(hashes * shift)
+
+
+def beginning_hashes(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The hashes that runs of ``size`` bytes from ``starts`` have; for a few bytes at any places."""
+    up, _ = _power_tables()
+    hashes = np.zeros(len(starts), dtype=np.uint64)
+    for place in range(size):
+        hashes += (data[starts + place].astype(np.uint64) + np.uint64(1)) * up[place]
+    return mix(hashes)
 
 
 def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -123,14 +153,16 @@ def joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def occurrences(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each hash occurs within its own text, and whether this is its first place."""
+    """Whether each hash occurs again within its own text, and whether this is its first place."""
     keys = joined(hashes, owner.astype(np.uint64))
-    _, first, back, counts = np.unique(
-        keys, return_index=True, return_inverse=True, return_counts=True
-    )
-    leading = np.zeros(len(keys), dtype=bool)
-    leading[first] = True
-    return counts[back], leading
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    new = np.ones(len(keys) + 1, dtype=bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:-1])
+    leading, repeated = np.empty(len(keys), dtype=bool), np.empty(len(keys), dtype=bool)
+    leading[order] = new[:-1]
+    repeated[order] = ~(new[:-1] & new[1:])
+    return repeated, leading
 
 
 class WordLine(NamedTuple):
@@ -165,15 +197,14 @@ def word_line_counts(block: Block) -> WordLine:
     if len(starts) >= 3:
         windows = joined(joined(hashes[:-2], hashes[1:-1]), hashes[2:])
         whole = np.flatnonzero(owner[:-2] == owner[2:])
-        times, _ = occurrences(windows[whole], owner[whole])
-        again = whole[times > 1]
+        repeated, _ = occurrences(windows[whole], owner[whole])
+        again = whole[repeated]
+        del windows, whole
         for shift in range(3):
             covered[again + shift] = True
 
     line_starts, line_ends = runs(data != 10, bounds)
-    filled_before = np.zeros(len(data) + 1, dtype=np.int64)
-    np.cumsum(filled, out=filled_before[1:])
-    worded = filled_before[line_ends] > filled_before[line_starts]
+    worded = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
     line_starts, line_ends = line_starts[worded], line_ends[worded]
     line_bounds, line_owner = owners(line_starts, bounds)
     _, leading = occurrences(run_hashes(data, line_starts, line_ends), line_owner)

@@ -16,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiwarehouse.llm.byte_text import Block, blocks, byte_set, joined, owners, run_hashes, runs
+from epiwarehouse.llm.byte_text import (
+    Block,
+    beginning_hashes,
+    blocks,
+    byte_set,
+    joined,
+    owners,
+    run_hashes,
+    runs,
+)
 from epiwarehouse.llm.labelled import labelled_texts, one_per_document
 
 # Letters: ASCII letters and every byte of a longer UTF-8 character.
@@ -64,19 +73,21 @@ def features(block: Block, bits: int) -> tuple[np.ndarray, np.ndarray]:
     _, owner = owners(starts, block.bounds)
     words = run_hashes(data, starts, ends)
     long = [np.flatnonzero(ends - starts > size) for size in STEMS]
-    cuts = np.repeat(STEMS, [len(at) for at in long])
-    long = np.concatenate(long)
-    stems = joined(run_hashes(data, starts[long], starts[long] + cuts), _STEM)
+    stems = [beginning_hashes(data, starts[at], size) for at, size in zip(long, STEMS, strict=True)]
+    long, stems = np.concatenate(long), joined(np.concatenate(stems), _STEM)
     pair, skip = owner[:-1] == owner[1:], owner[:-2] == owner[2:]
-    hashes = [
-        np.concatenate([words, stems]),
-        joined(words[:-1], words[1:])[pair],
-        joined(words[:-2] ^ _SKIP, words[2:])[skip],
+
+    def places(hashes: np.ndarray, half: int) -> np.ndarray:
+        return (hashes >> np.uint64(65 - bits)).astype(np.int32) + np.int32(half << (bits - 1))
+
+    index = [
+        places(words, 0),
+        places(stems, 0),
+        places(joined(words[:-1], words[1:])[pair], 1),
+        places(joined(words[:-2] ^ _SKIP, words[2:])[skip], 1),
     ]
-    index = [(h >> np.uint64(65 - bits)).astype(np.int64) for h in hashes]
-    index[1] += 1 << (bits - 1)
-    index[2] += 1 << (bits - 1)
-    return np.concatenate(index), np.concatenate(
+    del words, stems
+    return np.concatenate(index, dtype=np.int64), np.concatenate(
         [owner, owner[long], owner[:-1][pair], owner[:-2][skip]]
     )
 

@@ -4,11 +4,21 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from epiwarehouse.llm.byte_text import (
+    BLOCK_BYTES,
+    beginning_hashes,
+    blocks,
+    run_hashes,
+    runs,
+    word_line_counts,
+)
 from epiwarehouse.llm.host_quality import HostRules, judge_hosts
 from epiwarehouse.llm.quality_model import fit_quality
 from epiwarehouse.llm.toxicity import fit_toxicity
@@ -147,3 +157,37 @@ def test_odd_texts_and_missing_labels(spark, make_docs, odd_rows, fit):
 
 def test_empty_host_table(make_docs):
     assert judge_hosts(make_docs([])).count() == 0
+
+
+def test_hashes_do_not_depend_on_where_a_run_lies_in_a_long_text():
+    long_run = b"ab" * BLOCK_BYTES
+    pieces = [b"word", b"x" * (BLOCK_BYTES - 7), b"word", long_run, b"word", b"y", long_run, b"wore"]
+    data = np.frombuffer(b" ".join(pieces), dtype=np.uint8)
+    starts, ends = runs(data != 32, np.array([0, len(data)]))
+    together = run_hashes(data, starts, ends)
+    alone = [
+        run_hashes(np.frombuffer(p, dtype=np.uint8), np.array([0]), np.array([len(p)]))[0] for p in pieces
+    ]
+    assert together.tolist() == alone
+    assert len(set(alone)) == 5
+    assert beginning_hashes(data, starts, 1)[5] == together[5]
+
+
+def test_counts_of_a_text_longer_than_a_block():
+    rng = np.random.default_rng(5)
+    lines = [" ".join(f"w{i}" for i in rng.integers(0, 300, rng.integers(0, 9))) for _ in range(60_000)]
+    text = "\n".join(lines)
+    assert len(text) > 2 * BLOCK_BYTES
+    (block,) = blocks(pa.array([text]))
+    counts = word_line_counts(block)
+    words = text.split()
+    places = defaultdict(list)
+    for i in range(len(words) - 2):
+        places[tuple(words[i : i + 3])].append(i)
+    repeated = {i + k for found in places.values() if len(found) > 1 for i in found for k in range(3)}
+    filled = [line for line in lines if line]
+    assert counts.words[0] == len(words)
+    assert counts.distinct_words[0] == len(set(words))
+    assert counts.repeated_words[0] == len(repeated)
+    assert counts.lines[0] == len(filled)
+    assert counts.duplicate_lines[0] == len(filled) - len(set(filled))
