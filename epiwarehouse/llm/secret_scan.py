@@ -5,9 +5,13 @@ takes three tests of randomness under the encoding its characters suggest (hexad
 base 64): whether the parts of the alphabet are used evenly (chi-squared), whether characters
 change between letter cases and digits as often as chance has it (runs), and whether neighbouring
 characters are unrelated (serial correlation). The three p-values are combined by Fisher's method.
-A token is set aside as ordinary text when randomness is rejected; the limit for that is set by
-the Benjamini-Hochberg procedure within each class of token lengths, because short tokens give
-weaker evidence than long ones. What remains is reported as a secret.
+A token is set aside as ordinary text when its p-value is at or below a limit; what remains is
+reported as a secret. Two controls of false discoveries set the limit within each class of token
+lengths, because short tokens give weaker evidence than long ones. The Benjamini-Hochberg procedure
+keeps random tokens from being set aside. The other keeps ordinary tokens from being reported:
+p-values of random tokens spread evenly, so any surplus of low ones comes from ordinary text, and
+the limit rises until little of that surplus is left. Universally unique identifiers are random by
+design but name things openly, so they are not tested.
 
 Everything is built-in functions; texts are read once and never moved.
 """
@@ -53,8 +57,12 @@ CHANGES = {
     "base32": 1 - (26 / 32) ** 2 - (6 / 32) ** 2,
     "base64": 1 - 2 * (26 / 62) ** 2 - (10 / 62) ** 2,
 }
+UUID = "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$"
 LENGTH_CLASSES = (24, 32, 48, 64)
+# Bins of p-values: bin n begins at exp(-n / 4) and goes down. Nearly all tokens in the first
+# ``EVEN_BINS`` (p above 0.47) are random.
 P_BINS = 400
+EVEN_BINS = 3
 
 
 def _tail(z: Column) -> Column:
@@ -118,28 +126,52 @@ def length_class(length: Column) -> Column:
     return sum(((length >= bound).cast("int") for bound in LENGTH_CLASSES), F.lit(0))
 
 
-def rejection_limits(tokens: DataFrame, false_discoveries: float) -> dict[int, float]:
+def _surely_ordinary(counts: list[int], false_discoveries: float) -> float:
+    """The Benjamini-Hochberg limit: the p-value up to which randomness is rejected, or 0."""
+    total, rejected, limit = sum(counts), 0, 0.0
+    for place in range(P_BINS, -1, -1):
+        rejected += counts[place]
+        if rejected and math.exp(-place / 4) * total <= false_discoveries * rejected:
+            limit = math.exp(-place / 4)
+    return limit
+
+
+def _mostly_random(counts: list[int], ordinary_share: float) -> float:
+    """The lowest p-value above which at most ``ordinary_share`` of the tokens are ordinary.
+
+    The number of random tokens is estimated from those with high p-values. One standard error of that
+    estimate is allowed for, so that chance does not hide a few secrets.
+    """
+    even = sum(counts[:EVEN_BINS])
+    rate = 1 - math.exp(-EVEN_BINS / 4)
+    above, limit = even, math.exp(-EVEN_BINS / 4)
+    for place in range(EVEN_BINS, P_BINS + 1):
+        above += counts[place]
+        lowest = math.exp(-(place + 1) / 4) if place < P_BINS else 0.0
+        expected = (even * (1 - lowest) + math.sqrt(even * (1 - rate))) / rate
+        if above * (1 - ordinary_share) <= expected:
+            limit = lowest
+    return limit
+
+
+def ordinary_limits(
+    tokens: DataFrame, false_discoveries: float, ordinary_share: float
+) -> dict[int, float]:
     """For each length class of ``tokens(class, p)``, the p-value up to which a token is ordinary.
 
-    The Benjamini-Hochberg limit over counts in fixed bins of the logarithm of p, so only
-    ``P_BINS`` numbers per class are ever looked at. A class without rejections has limit 0.
+    Tokens are counted in fixed bins of the logarithm of p, so only ``P_BINS`` numbers per class are
+    ever looked at.
     """
     counts = tokens.groupBy(
         "class", F.least(F.floor(-F.log(F.greatest("p", F.lit(1e-40))) * 4), F.lit(P_BINS)).alias("bin")
     ).count()
-    limits: dict[int, float] = {}
-    by_class: dict[int, dict[int, int]] = {}
+    by_class: dict[int, list[int]] = {}
     for row in counts.collect():
-        by_class.setdefault(row["class"], {})[row["bin"]] = row["count"]
-    for number, bins in by_class.items():
-        total, rejected = sum(bins.values()), 0
-        limits[number] = 0.0
-        for place in sorted(bins, reverse=True):
-            rejected += bins[place]
-            largest = math.exp(-place / 4)
-            if largest * total <= false_discoveries * rejected:
-                limits[number] = largest
-    return limits
+        by_class.setdefault(row["class"], [0] * (P_BINS + 1))[max(row["bin"], 0)] += row["count"]
+    return {
+        number: max(_surely_ordinary(bins, false_discoveries), _mostly_random(bins, ordinary_share))
+        for number, bins in by_class.items()
+    }
 
 
 def scan_secrets(
@@ -148,13 +180,16 @@ def scan_secrets(
     text_col: str = "text",
     min_value: int = 12,
     false_discoveries: float = 0.01,
+    ordinary_share: float = 0.05,
 ) -> DataFrame:
     """One row per document with the spans of its secrets.
 
     ``known`` holds the matches of known formats: ``assign`` (a value of ``min_value`` or more
     characters given to a password, secret, token or key), ``access`` (cloud access key ids) and
     ``hex`` (16 or more lower-case hexadecimal digits). ``random`` holds further tokens that pass
-    as random and touch no known match. Both are arrays of ``start, kind_order, stop, kind``.
+    as random and touch no known match; about ``ordinary_share`` of them may be ordinary text, and
+    ``false_discoveries`` of what is set aside may be random. Both are arrays of ``start, kind_order,
+    stop, kind``.
     A missing or empty text has none, repeated rows are scanned each, and an empty table gives an
     empty result.
     """
@@ -183,7 +218,7 @@ def scan_secrets(
         found.select(
             "doc_id", "known",
             F.transform(
-                F.filter("tokens", lambda t: ~is_covered(t, F.col("covered"))),
+                F.filter("tokens", lambda t: ~is_covered(t, F.col("covered")) & ~t["hit"].rlike(UUID)),
                 lambda t: F.struct(
                     t["start"].alias("start"), t["stop"].alias("stop"),
                     length_class(F.length(t["hit"])).alias("class"), randomness(t["hit"]).alias("p"),
@@ -192,8 +227,10 @@ def scan_secrets(
         ),
         "secret-tokens",
     )
-    limits = rejection_limits(
-        scored.select(F.explode("tokens").alias("t")).select("t.class", "t.p"), false_discoveries
+    limits = ordinary_limits(
+        scored.select(F.explode("tokens").alias("t")).select("t.class", "t.p"),
+        false_discoveries,
+        ordinary_share,
     )
     pairs = [x for number, value in limits.items() for x in (F.lit(number), F.lit(value))]
     table = F.create_map(*pairs) if pairs else F.create_map(F.lit(-1), F.lit(0.0))
