@@ -10,6 +10,7 @@ from epiwarehouse.operators.joins import (
     materialize,
     staged,
 )
+from epiwarehouse.operators.parts import partition_by_keys
 from epiwarehouse.operators.pivots import label_sums, pivot_discover_labels, pivot_sum
 from epiwarehouse.operators.routing import route_by_prefix, split_by_prefix
 from epiwarehouse.operators.sorting import (
@@ -28,6 +29,7 @@ __all__ = [
     "label_sums",
     "materialize",
     "partition_bounds",
+    "partition_by_keys",
     "pivot_discover_labels",
     "pivot_sum",
     "route_by_prefix",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from epiwarehouse import schemas
 from epiwarehouse.functions import iso_week_label
+from epiwarehouse.operators import partition_by_keys
 
 
 def _flag_known(df: DataFrame, names: DataFrame, key: str, name_col: str, flag: str) -> DataFrame:
@@ -110,10 +111,13 @@ def unmatched_country_names(feeds: dict[str, DataFrame], lookup: DataFrame) -> D
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Each distinct row occurring more than once, with its number of copies.
 
-    All columns form the key and NULLs equal NULLs, as in ``GROUP BY``.
+    All columns form the key and NULLs equal NULLs, as in ``GROUP BY``. Nearly every row is a group
+    of its own, so a large frame is counted (a stored table from its files' footers) and partitioned
+    to match.
     """
     return (
-        df.groupBy(*df.columns)
+        partition_by_keys(df, df.columns, df.count())
+        .groupBy(*df.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

@@ -10,6 +10,7 @@ from epiwarehouse.functions import age_band, area_after_first_comma, area_part,
 from tests.plans import plan_text
 from epiwarehouse.operators import (
     join_lookup_by_name,
+    parts,
     partition_bounds,
     pivot_discover_labels,
     pivot_sum,
@@ -19,6 +20,7 @@ from epiwarehouse.operators import (
     sort_entity_latest_first,
     split_by_prefix,
 )
+from epiwarehouse.plans.quality import duplicate_rows
 
 D = dt.date
 
@@ -91,6 +93,15 @@ def test_pivot_sums_duplicates_and_keeps_nulls(spark):
     assert set(found.columns) == {"k", "a", "b", "z"}
 
 
+def test_rows_of_a_large_frame_are_compared_in_partitions_that_follow_its_size(spark, monkeypatch):
+    monkeypatch.setattr(parts, "SMALL_FRAME", 100)
+    monkeypatch.setattr(parts, "ROWS_PER_PARTITION", 20)
+    df = spark.range(400).selectExpr("if(id % 100 = 0, NULL, id % 100) AS k", "id % 2 AS odd")
+    copies = duplicate_rows(df)
+    assert copies.rdd.getNumPartitions() == 20
+    assert {r["k"]: r["copies"] for r in copies.collect()} == {k or None: 4 for k in range(100)}
+
+
 def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, scratch_dir):
     fact = spark.range(100_000).selectExpr("cast(id % 10 as string) AS country")
     spark.range(10).selectExpr("cast(id as string) AS country", "id AS code").write.parquet(
