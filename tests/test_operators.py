@@ -102,6 +102,19 @@ def test_rows_of_a_large_frame_are_compared_in_partitions_that_follow_its_size(s
     assert {r["k"]: r["copies"] for r in copies.collect()} == {k or None: 4 for k in range(100)}
 
 
+def test_a_large_frame_is_pivoted_in_partitions_that_follow_its_size(spark, monkeypatch):
+    monkeypatch.setattr(parts, "SMALL_FRAME", 100)
+    monkeypatch.setattr(parts, "ROWS_PER_PARTITION", 20)
+    df = spark.range(400).selectExpr(
+        "if(id % 100 = 0, NULL, id % 100) AS k", "if(id % 2 = 0, 'a', NULL) AS label", "id * 1.0D AS v"
+    )
+    found = pivot_discover_labels(df, ["k"], "label", "v")
+    assert found.columns == ["k", "null", "a"] and found.rdd.getNumPartitions() == 20
+    sums = {k: 4.0 * k + 600 for k in range(100)}
+    expected = {k or None: (v, None) if k % 2 else (None, v) for k, v in sums.items()}
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == expected
+
+
 def test_a_dimension_is_broadcast_only_below_the_size_limit(spark, scratch_dir):
     fact = spark.range(100_000).selectExpr("cast(id % 10 as string) AS country")
     spark.range(10).selectExpr("cast(id as string) AS country", "id AS code").write.parquet(
